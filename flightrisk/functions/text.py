@@ -10,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns are anchored with \z, the very end of the text (Java's $ would
+# also accept a trailing line break).
+
 # A decimal number: optional sign, digits, optional fraction, with white
 # space around it allowed. Group 1 is the signed integer part.
-DECIMAL_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*\z"
 
 # A calendar date written yyyy-MM-dd.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A valid flight number: one to four ASCII digits, nothing else.
-FLIGHT_NUMBER_TEXT = r"^[0-9]{1,4}$"
+FLIGHT_NUMBER_TEXT = r"^[0-9]{1,4}\z"
 
 # A whole number, for airport id text.
-WHOLE_NUMBER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+WHOLE_NUMBER_TEXT = r"^\s*([+-]?[0-9]+)\s*\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -130,7 +130,9 @@ def target_itineraries_without_history(spark: SparkSession, data_dir: str) -> Da
     target = (load_target(spark, data_dir).where(known)
               .groupBy(*legs).agg(F.count(F.lit(1)).alias("target_rows")))
     flown = cleaned_history(spark, data_dir).where(known).select(*legs).distinct()
-    return target.join(flown, legs, "left_anti").select(*legs, "target_rows")
+    # Null-safe equality: a leg typed without a carrier still matches itself.
+    cond = [target[c].eqNullSafe(flown[c]) for c in legs]
+    return target.join(flown, cond, "left_anti").select(*legs, "target_rows")
 
 
 def airport_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ def predict(cleaned: DataFrame, target: DataFrame, outcome: str,
         _, chosen = choose(ts, default_grid() if grid is None else grid)
     finally:
         ts.release()
-    scored = model.score(model.as_pipeline(ts.spec, chosen), target)
+    scored = model.score(model.as_pipeline(ts, chosen), target)
     return model.serving_rows(scored)
 
 
