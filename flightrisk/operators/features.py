@@ -38,8 +38,8 @@ def class_counts(df: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> DataFrame
     return wide.selectExpr(f"stack({len(outcomes)}, {stack}) AS (outcome, rows, positives, negatives)")
 
 
-def balance_ratio(train: DataFrame, label: str = "label") -> float:
-    """``1 - positives / rows`` over labelled training rows.
+def label_balance(train: DataFrame, label: str = "label") -> tuple[float, int]:
+    """``(1 - positives / rows, rows)`` over labelled training rows.
 
     Fails with a clear message when the rows hold a single class, because a
     weighted fit on one class has nothing to separate.
@@ -51,7 +51,12 @@ def balance_ratio(train: DataFrame, label: str = "label") -> float:
         raise ValueError(
             f"training rows hold a single class for label {label!r} "
             f"({pos} positive of {rows}); a class-weighted model cannot be fitted")
-    return 1.0 - pos / rows
+    return 1.0 - pos / rows, rows
+
+
+def balance_ratio(train: DataFrame, label: str = "label") -> float:
+    """``1 - positives / rows`` over labelled training rows."""
+    return label_balance(train, label)[0]
 
 
 def weight_column(ratio: float, label: str = "label") -> Column:
