@@ -40,12 +40,19 @@ def is_valid_row(fl_date: str = "fl_date", flight_num: str = "op_carrier_fl_num"
     return parse_date_prefix(fl_date).isNotNull() & is_flight_number(flight_num)
 
 
+PARSED_DATE = "_fl_date"
+
+
 def typed(df: DataFrame) -> DataFrame:
-    """Raw text rows in the cleaned layout: ints, a parsed date, text kept as is."""
+    """Raw text rows in the cleaned layout: ints, a parsed date, text kept as is.
+
+    A date already parsed into ``_fl_date`` is reused.
+    """
+    date = F.col(PARSED_DATE) if PARSED_DATE in df.columns else parse_date_prefix("fl_date")
     return df.select(
         "source_file", "loaded_at",
         *[text_to_int(c).alias(c) for c in ("year", "month", "day_of_month", "day_of_week")],
-        parse_date_prefix("fl_date").alias("fl_date"),
+        date.alias("fl_date"),
         *TEXT_COLUMNS,
         *[text_to_int(c).alias(c) for c in ("weather_delay", "arr_del15", "cancelled")],
     )
@@ -57,13 +64,18 @@ def clean_records(raw: DataFrame, cluster_by: Sequence[str] | None = None) -> Da
     Exact repeats are removed on the raw text before typing, so two rows
     that only type alike stay two rows. Invalid rows are filtered before the
     de-duplication shuffle. With ``cluster_by`` the de-duplication shuffle is
-    hash-partitioned by those raw columns, so a following per-key step (such
+    hash-partitioned by those columns (typed), so a following per-key step (such
     as keeping the newest delivery of each flight) reuses the partitioning
     instead of shuffling again.
     """
     valid = raw.where(is_valid_row())
     if cluster_by:
-        valid = valid.repartition(*[F.col(c) for c in cluster_by])
+        # Cluster by the typed key: the parsed date is carried as a column
+        # (a function of the raw text, so it does not change what counts as
+        # a repeat) and becomes fl_date, which keeps the partitioning.
+        valid = valid.withColumn(PARSED_DATE, parse_date_prefix("fl_date"))
+        keys = [PARSED_DATE if c == "fl_date" else c for c in cluster_by]
+        valid = valid.repartition(*[F.col(c) for c in keys])
     return typed(valid.distinct()).select(*CLEAN_COLUMNS)
 
 

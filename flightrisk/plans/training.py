@@ -68,33 +68,36 @@ def labelled_history(spark: SparkSession, data_dir: str, outcome: str = "weather
     return features.with_label(history.cleaned_history(spark, data_dir), outcome)
 
 
-def _trainable(cleaned: DataFrame) -> DataFrame:
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     # The cleaned input is reused by every outcome, so it is kept once.
-    return cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    return history.cleaned_history(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _quality_row(ts: model.TrainingSet, baseline) -> tuple:
-    scored = model.score(baseline, ts.test).select(model.positive_probability().alias("score"), "label")
-    auc = grouped_auc(scored.withColumn("_g", F.lit(0)), ["_g"], "score", "label").first()
-    return (ts.outcome, ts.train.count(), ts.test.count(), auc["auc"] if auc else None)
+def _test_auc(ts: model.TrainingSet, fitted) -> tuple[int, float | None]:
+    scored = model.score(fitted, ts.test).select(F.lit(0).alias("_g"),
+                                                 model.positive_probability().alias("score"), "label")
+    row = grouped_auc(scored, ["_g"], "score", "label").first()
+    return (row["rows"], row["auc"]) if row else (0, None)
 
 
 def fit_quality(spark: SparkSession, cleaned: DataFrame, outcomes: Sequence[str],
                 spec: FeatureSpec = FLIGHT_FEATURES, key=FLIGHT_KEY) -> DataFrame:
+    """Per outcome: train and test rows and the baseline's test AUC."""
+    prepared = model.prepare(cleaned, outcomes, spec, key)
     rows = []
-    for outcome in outcomes:
-        ts = model.training_set(cleaned, outcome, spec, key)
-        try:
-            baseline = model.fit_baseline(ts)
-            rows.append(_quality_row(ts, baseline))
-        finally:
-            ts.release()
+    try:
+        for outcome in outcomes:
+            ts = prepared.training_set(outcome)
+            test_rows, auc = _test_auc(ts, model.fit_baseline(ts))
+            rows.append((outcome, ts.train_rows, test_rows, auc))
+    finally:
+        prepared.release()
     return spark.createDataFrame(rows, QUALITY_SCHEMA)
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outcome: the class-weighted baseline's train and test rows and test AUC."""
-    cleaned = _trainable(history.cleaned_history(spark, data_dir))
+    cleaned = _cleaned(spark, data_dir)
     try:
         return fit_quality(spark, cleaned, OUTCOMES)
     finally:
@@ -104,7 +107,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_classifier_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline on the narrower layout: airports by id, no flight number,
     split by row."""
-    compact = _trainable(history.load_compact_layout(spark, data_dir))
+    compact = history.load_compact_layout(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     row_key = features.row_key_column(compact.columns)
     try:
         return fit_quality(spark, compact, ("delay", "weather"), COMPACT_FEATURES, row_key)
@@ -112,32 +115,26 @@ def fit_classifier_compact(spark: SparkSession, data_dir: str) -> DataFrame:
         compact.unpersist()
 
 
-def tuning_table(spark: SparkSession, cleaned: DataFrame, outcomes: Sequence[str],
-                 grid: Sequence[GridPoint], parallelism: int = 4) -> DataFrame:
-    rows = []
-    for outcome in outcomes:
-        ts = model.training_set(cleaned, outcome)
-        try:
-            cv = model.tune(ts, grid, parallelism)
-            rows += model.tuning_rows(outcome, grid, cv)
-        finally:
-            ts.release()
-    return spark.createDataFrame(rows, TUNING_SCHEMA)
-
-
-def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_classifier(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint] | None = None) -> DataFrame:
     """Per outcome and grid point: mean three-fold validation AUC and the best point."""
-    cleaned = _trainable(history.cleaned_history(spark, data_dir))
+    grid = default_grid() if grid is None else grid
+    cleaned = _cleaned(spark, data_dir)
+    prepared = model.prepare(cleaned, OUTCOMES)
+    rows = []
     try:
-        return tuning_table(spark, cleaned, OUTCOMES, default_grid())
+        for outcome in OUTCOMES:
+            cv = model.tune(prepared.training_set(outcome), grid)
+            rows += model.tuning_rows(outcome, grid, cv)
     finally:
+        prepared.release()
         cleaned.unpersist()
+    return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
-def choose(ts: model.TrainingSet, grid: Sequence[GridPoint], parallelism: int = 4):
+def choose(ts: model.TrainingSet, grid: Sequence[GridPoint]):
     """Fit baseline and tuned models, compare their AUCs, return (row, chosen model)."""
     baseline = model.fit_baseline(ts)
-    tuned = model.tune(ts, grid, parallelism).bestModel
+    tuned = model.tune(ts, grid).bestModel
     aucs = {(r["model"], r["split"]): r["auc"] for r in
             model.scored_auc({"baseline": baseline, "tuned": tuned},
                              {"train": ts.train, "test": ts.test}).collect()}
@@ -147,49 +144,57 @@ def choose(ts: model.TrainingSet, grid: Sequence[GridPoint], parallelism: int =
     return row, (baseline if chosen == "baseline" else tuned)
 
 
-def choose_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_model(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint] | None = None) -> DataFrame:
     """Per outcome: baseline and tuned AUC on both sides, and the model chosen."""
-    cleaned = _trainable(history.cleaned_history(spark, data_dir))
-    rows = []
+    grid = default_grid() if grid is None else grid
+    cleaned = _cleaned(spark, data_dir)
+    prepared = model.prepare(cleaned, OUTCOMES)
     try:
-        for outcome in OUTCOMES:
-            ts = model.training_set(cleaned, outcome)
-            try:
-                rows.append(choose(ts, default_grid())[0])
-            finally:
-                ts.release()
-        return spark.createDataFrame(rows, CHOICE_SCHEMA)
+        rows = [choose(prepared.training_set(o), grid)[0] for o in OUTCOMES]
     finally:
+        prepared.release()
         cleaned.unpersist()
+    return spark.createDataFrame(rows, CHOICE_SCHEMA)
 
 
-def predict(cleaned: DataFrame, target: DataFrame, outcome: str,
-            grid: Sequence[GridPoint] | None = None) -> DataFrame:
-    """Serving rows of ``target`` scored by the model chosen for ``outcome``."""
-    ts = model.training_set(cleaned, outcome)
+def chosen_models(cleaned: DataFrame, outcomes: Sequence[str],
+                  grid: Sequence[GridPoint] | None = None) -> dict:
+    """The chosen model of each outcome as a pipeline that scores cleaned rows."""
+    grid = default_grid() if grid is None else grid
+    prepared = model.prepare(cleaned, outcomes)
     try:
-        _, chosen = choose(ts, default_grid() if grid is None else grid)
+        out = {}
+        for outcome in outcomes:
+            ts = prepared.training_set(outcome)
+            out[outcome] = model.as_pipeline(ts, choose(ts, grid)[1])
+        return out
     finally:
-        ts.release()
-    scored = model.score(model.as_pipeline(ts, chosen), target)
-    return model.serving_rows(scored)
+        prepared.release()
 
 
 def predict_risk(spark: SparkSession, data_dir: str, outcome: str = "delay") -> DataFrame:
     """Every 2020 schedule row scored for one outcome, in the serving layout."""
     outcome = check_outcome(outcome)
-    cleaned = _trainable(history.cleaned_history(spark, data_dir))
+    cleaned = _cleaned(spark, data_dir)
+    try:
+        fitted = chosen_models(cleaned, [outcome])[outcome]
+    finally:
+        cleaned.unpersist()
     target = cleaning.clean_records(read_table(spark, data_dir, "target_flights"))
-    return predict(cleaned, target, outcome)
+    return model.serving_rows(fitted.transform(target))
 
 
 def predict_all_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving rows for all three outcomes over one cleaned input."""
-    cleaned = _trainable(history.cleaned_history(spark, data_dir))
+    cleaned = _cleaned(spark, data_dir)
+    try:
+        fitted = chosen_models(cleaned, OUTCOMES)
+    finally:
+        cleaned.unpersist()
     target = cleaning.clean_records(read_table(spark, data_dir, "target_flights"))
-    target = target.persist(StorageLevel.MEMORY_AND_DISK)
     out = None
     for outcome in OUTCOMES:
-        rows = predict(cleaned, target, outcome).select(F.lit(outcome).alias("outcome"), "*")
+        rows = model.serving_rows(fitted[outcome].transform(target)).select(
+            F.lit(outcome).alias("outcome"), "*")
         out = rows if out is None else out.unionByName(rows)
     return out
