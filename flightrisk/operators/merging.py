@@ -60,29 +60,36 @@ def history_as_of(cleaned: DataFrame, as_of) -> DataFrame:
     return merge_history(cleaned.where(F.col("loaded_at") <= F.lit(as_of)))
 
 
+SCORE_TIEBREAK = ("scored_at", "probability", "prediction", "year", "month", "day_of_month",
+                  "day_of_week", "weather_delay", "arrival_delay", "cancelled")
+
+
 def latest_scores(published: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per outcome and scheduled flight: the score of the newest run.
 
     Exact repeats count once; a run that did not rescore a flight leaves its
-    older score in place.
+    older score in place. Rows of one flight and run that differ are ordered
+    by the other columns, descending with nulls last, so a row with a score
+    wins over one without.
     """
     rows = published.select(*PUBLISHED_COLUMNS)
     if existing is not None:
         rows = rows.unionByName(existing.select(*PUBLISHED_COLUMNS))
-    tiebreak = ("scored_at", "probability", "prediction", "year", "month", "day_of_month",
-                "day_of_week", "weather_delay", "arrival_delay", "cancelled")
-    return newest_per_key(rows, SCORED_FLIGHT_KEY, "run_id", tiebreak).select(*PUBLISHED_COLUMNS)
+    return newest_per_key(rows, SCORED_FLIGHT_KEY, "run_id", SCORE_TIEBREAK).select(*PUBLISHED_COLUMNS)
 
 
 def run_changes(published: DataFrame) -> DataFrame:
     """Newest score of each flight next to the score of the run before it.
 
-    Only flights scored by two or more distinct runs are returned.
+    Only flights scored by two or more distinct runs are returned. Each run
+    contributes one row per flight, chosen as in ``latest_scores``. Rows are
+    clustered by flight once, so both windows run on the same partitions.
     """
     key = list(SCORED_FLIGHT_KEY)
-    rows = published.select(*key, "run_id", "probability").distinct()
-    w = Window.partitionBy(*key).orderBy(F.col("run_id").desc(), F.col("probability").desc_nulls_last())
-    ranked = rows.select(
+    rows = published.select(*PUBLISHED_COLUMNS).repartition(*[F.col(k) for k in key])
+    per_run = newest_per_key(rows, key + ["run_id"], "scored_at", SCORE_TIEBREAK[1:])
+    w = Window.partitionBy(*key).orderBy(F.col("run_id").desc())
+    ranked = per_run.select(
         *key,
         F.row_number().over(w).alias("_rank"),
         F.col("run_id").alias("run_id_new"),

@@ -52,9 +52,16 @@ SQL_MERGED_COLUMNS = ("fl_date, op_unique_carrier, op_carrier_fl_num, origin, so
                       "year, month, day_of_month, day_of_week, dest, weather_delay, arr_del15, cancelled")
 
 
+# Rows of one flight tied on load time are ordered by every other column,
+# descending with nulls last, so the choice is fixed.
+SQL_HISTORY_TIEBREAK = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ("loaded_at", "source_file", "year", "month", "day_of_month",
+                                     "day_of_week", "dest", "weather_delay", "arr_del15", "cancelled"))
+
+
 def sql_merged(cleaned_sql: str) -> str:
     return (f"SELECT {SQL_MERGED_COLUMNS} FROM (SELECT *, row_number() OVER (PARTITION BY fl_date, "
-            f"op_unique_carrier, op_carrier_fl_num, origin ORDER BY loaded_at DESC) AS rn "
+            f"op_unique_carrier, op_carrier_fl_num, origin ORDER BY {SQL_HISTORY_TIEBREAK}) AS rn "
             f"FROM ({cleaned_sql}) WHERE origin IS NOT NULL) WHERE rn = 1")
 
 

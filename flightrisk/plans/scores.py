@@ -78,9 +78,11 @@ def risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 5,000 delay rows in date and itinerary order."""
     rows = store.select_outcome(published(spark, data_dir), "delay").select(*lookup.LOOKUP_COLUMNS)
-    order = [F.col(c).asc() for c in ("date", "carrier", "flight_num", "origin_airport",
-                                      "destination_airport", "run_id")]
-    order.append(F.col("probability").asc_nulls_first())
+    # The stated order, then the remaining columns so that the cut is fixed
+    # even when rows tie on every stated column.
+    order = [F.col(c).asc_nulls_first() for c in (
+        "date", "carrier", "flight_num", "origin_airport", "destination_airport", "run_id",
+        "probability", "day_of_week", "prediction")]
     return lookup.limit_rows(rows, order)
 
 

@@ -13,10 +13,17 @@ PUBLISHED_COLUMNS = ("outcome, date, carrier, flight_num, origin_airport, destin
 LOOKUP_COLUMNS = ("outcome, run_id, date, day_of_week, carrier, flight_num, origin_airport, "
                   "destination_airport, prediction, probability")
 
+# Rows of one flight tied on the run id are ordered by the other columns,
+# descending with nulls last, so the choice is fixed.
+SCORE_TIEBREAK = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ("scored_at", "probability", "prediction", "year", "month",
+                                     "day_of_month", "day_of_week", "weather_delay", "arrival_delay",
+                                     "cancelled"))
+
 LATEST_RISK_PER_FLIGHT_SQL = f"""
 SELECT {PUBLISHED_COLUMNS} FROM (
   SELECT *, row_number() OVER (PARTITION BY outcome, date, carrier, flight_num, origin_airport,
-                                            destination_airport ORDER BY run_id DESC) AS rn
+                                            destination_airport ORDER BY run_id DESC, {SCORE_TIEBREAK}) AS rn
   FROM (SELECT DISTINCT * FROM published_risk)
 ) WHERE rn = 1
 """
@@ -49,8 +56,9 @@ FROM published_risk GROUP BY ALL
 
 LIMIT_ROWS_SQL = f"""
 SELECT {LOOKUP_COLUMNS} FROM published_risk WHERE outcome = 'delay'
-ORDER BY date, carrier, flight_num, origin_airport, destination_airport, run_id,
-         probability NULLS FIRST
+ORDER BY date NULLS FIRST, carrier NULLS FIRST, flight_num NULLS FIRST, origin_airport NULLS FIRST,
+         destination_airport NULLS FIRST, run_id NULLS FIRST, probability NULLS FIRST,
+         day_of_week NULLS FIRST, prediction NULLS FIRST
 LIMIT 5000
 """
 
@@ -127,15 +135,18 @@ SELECT outcome, run_id, count(*) AS rows, max(scored_at) AS scored_at,
 FROM (SELECT DISTINCT * FROM published_risk) GROUP BY ALL
 """
 
-RUN_TO_RUN_CHANGES_SQL = """
-WITH d AS (
-  SELECT DISTINCT outcome, date, carrier, flight_num, origin_airport, destination_airport, run_id, probability
-  FROM published_risk
+RUN_TO_RUN_CHANGES_SQL = f"""
+WITH per_run AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY outcome, date, carrier, flight_num, origin_airport,
+                                              destination_airport, run_id ORDER BY {SCORE_TIEBREAK}) AS k
+    FROM (SELECT DISTINCT * FROM published_risk)
+  ) WHERE k = 1
 ), r AS (
   SELECT *, row_number() OVER w AS rn, lead(run_id) OVER w AS run_id_old,
          lead(probability) OVER w AS probability_old
-  FROM d WINDOW w AS (PARTITION BY outcome, date, carrier, flight_num, origin_airport, destination_airport
-                      ORDER BY run_id DESC, probability DESC NULLS LAST)
+  FROM per_run WINDOW w AS (PARTITION BY outcome, date, carrier, flight_num, origin_airport,
+                                         destination_airport ORDER BY run_id DESC)
 )
 SELECT outcome, date, carrier, flight_num, origin_airport, destination_airport,
        run_id AS run_id_new, run_id_old, probability AS probability_new, probability_old,

@@ -12,7 +12,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
                                StructField, StructType)
 
 from ..functions.labels import check_outcome
-from ..functions.metrics import grouped_auc
+from ..functions.metrics import grouped_auc, weighted_accuracy
 from ..operators import cleaning, features, model
 from ..sources.raw import read_table
 from ..spec import (COMPACT_FEATURES, FLIGHT_FEATURES, FLIGHT_KEY, OUTCOMES, FeatureSpec,
@@ -123,8 +123,8 @@ def tune_classifier(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint
     rows = []
     try:
         for outcome in OUTCOMES:
-            cv = model.tune(prepared.training_set(outcome), grid)
-            rows += model.tuning_rows(outcome, grid, cv)
+            result = model.tune(prepared.training_set(outcome), grid)
+            rows += model.tuning_rows(outcome, result)
     finally:
         prepared.release()
         cleaned.unpersist()
@@ -134,7 +134,7 @@ def tune_classifier(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint
 def choose(ts: model.TrainingSet, grid: Sequence[GridPoint]):
     """Fit baseline and tuned models, compare their AUCs, return (row, chosen model)."""
     baseline = model.fit_baseline(ts)
-    tuned = model.tune(ts, grid).bestModel
+    tuned = model.tune(ts, grid).best_model
     aucs = {(r["model"], r["split"]): r["auc"] for r in
             model.scored_auc({"baseline": baseline, "tuned": tuned},
                              {"train": ts.train, "test": ts.test}).collect()}
@@ -198,3 +198,32 @@ def predict_all_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(outcome).alias("outcome"), "*")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+ACCURACY_SCHEMA = StructType([
+    StructField("outcome", StringType()), StructField("train_rows", LongType()),
+    StructField("accuracy", DoubleType()), StructField("weighted_accuracy", DoubleType()),
+])
+
+
+def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome: the baseline's training accuracy, plain and class-weighted.
+
+    The weighted figure counts each row with its class weight, so both
+    classes matter equally; it is the accuracy a weighted model reports for
+    its own training rows.
+    """
+    cleaned = _cleaned(spark, data_dir)
+    prepared = model.prepare(cleaned, OUTCOMES)
+    rows = []
+    try:
+        for outcome in OUTCOMES:
+            ts = prepared.training_set(outcome)
+            scored = model.score(model.fit_baseline(ts), ts.train)
+            acc = scored.agg(weighted_accuracy(scored, "label").alias("a"),
+                             weighted_accuracy(scored, "label", weight="weight").alias("w")).first()
+            rows.append((outcome, ts.train_rows, acc["a"], acc["w"]))
+    finally:
+        prepared.release()
+        cleaned.unpersist()
+    return spark.createDataFrame(rows, ACCURACY_SCHEMA)
