@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import label_for
@@ -66,23 +66,22 @@ def weight_column(ratio: float, label: str = "label") -> Column:
 
 
 def class_weight_table(df: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
-    """Per outcome and label value present: rows with that label and their weight."""
-    parts = []
-    for o in outcomes:
-        parts.append(df.select(F.lit(o).alias("outcome"), label_for(o).alias("label"))
-                       .where(F.col("label").isNotNull()))
-    labelled = parts[0]
-    for p in parts[1:]:
-        labelled = labelled.unionByName(p)
+    """Per outcome and label value present: rows with that label and their weight.
+
+    Labels of all outcomes are unpivoted in one pass and counted with a
+    partial aggregation, so the shuffle carries a handful of rows per task.
+    """
+    per_outcome = F.array(*[F.struct(F.lit(o).alias("outcome"), label_for(o).alias("label"))
+                            for o in outcomes])
+    labelled = (df.select(F.explode(per_outcome).alias("_o"))
+                  .select("_o.outcome", "_o.label").where(F.col("label").isNotNull()))
     counts = labelled.groupBy("outcome", "label").agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.groupBy("outcome").agg(
-        F.sum("rows").alias("_all"), F.sum(F.when(F.col("label") == 1, F.col("rows")).otherwise(0)).alias("_pos"))
-    ratio = 1 - F.col("_pos") / F.col("_all")
-    # `totals` has one row per outcome, so the join ships three rows.
-    return (counts.join(F.broadcast(totals), "outcome")
-                  .select("outcome", F.col("label").cast("int").alias("label"),
-                          F.col("rows").cast("bigint").alias("rows"),
-                          F.when(F.col("label") == 1, ratio).otherwise(1 - ratio).alias("weight")))
+    per = Window.partitionBy("outcome")
+    ratio = 1 - F.sum(F.when(F.col("label") == 1, F.col("rows")).otherwise(0)).over(per) / F.sum("rows").over(per)
+    # `counts` has one row per outcome and label value, so the window is tiny.
+    return counts.select("outcome", F.col("label").cast("int").alias("label"),
+                         F.col("rows").cast("bigint").alias("rows"),
+                         F.when(F.col("label") == 1, ratio).otherwise(1 - ratio).alias("weight"))
 
 
 def key_bucket(key: Sequence[str], salt: str, buckets: int = 100) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import resolve_outcome_choice as resolve_choice_expr
 from ..functions.labels import label_for
-from ..functions.metrics import binned_auc, grouped_auc
+from ..functions.metrics import binned_auc, classification_report
 from ..functions.text import normalise_code, normalise_flight_number
 from ..operators import cleaning, lookup, merging
 from ..session import shared_dir
@@ -179,15 +179,15 @@ def probability_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
 
 
 def observed_labels(target: DataFrame) -> DataFrame:
-    """Observed outcomes of cleaned schedule rows, one row per flight row and
-    outcome with a known label."""
-    parts = [target.select("fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin",
-                           F.lit(o).alias("outcome"), label_for(o).alias("label"))
-             for o in OUTCOMES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("label").isNotNull())
+    """Observed outcomes of cleaned schedule rows: one row per flight row and
+    outcome with a known label (unpivoted in one pass)."""
+    per_outcome = F.array(*[F.struct(F.lit(o).alias("outcome"), label_for(o).alias("label"))
+                            for o in OUTCOMES])
+    return (target.select("fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin",
+                          F.explode(per_outcome).alias("_o"))
+                  .select("fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin",
+                          F.col("_o.outcome").alias("outcome"), F.col("_o.label").alias("label"))
+                  .where(F.col("label").isNotNull()))
 
 
 def scored_pairs(scores: DataFrame, target: DataFrame) -> DataFrame:
@@ -202,23 +202,11 @@ def scored_pairs(scores: DataFrame, target: DataFrame) -> DataFrame:
 
 def evaluate_published_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's published scores against outcomes observed later: AUC,
-    accuracy and balanced accuracy per outcome and run."""
+    accuracy and balanced accuracy per outcome and run, from one pass over
+    the scored pairs."""
     target = cleaning.clean_records(read_table(spark, data_dir, "target_flights"))
     pairs = scored_pairs(published(spark, data_dir).distinct(), target)
-    pairs = pairs.persist()
-    auc = grouped_auc(pairs, ["outcome", "run_id"], "probability", "label").select("outcome", "run_id", "auc")
-    hit = (F.col("prediction") == F.col("label").cast("double")).cast("int")
-    stats = (pairs.groupBy("outcome", "run_id")
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.count_if(F.col("label") == 1).alias("positives"),
-                  F.avg(hit).alias("accuracy"),
-                  F.avg(F.when(F.col("label") == 1, hit)).alias("_tpr"),
-                  F.avg(F.when(F.col("label") == 0, hit)).alias("_tnr")))
-    balanced = F.when(F.col("_tpr").isNotNull() & F.col("_tnr").isNotNull(),
-                      (F.col("_tpr") + F.col("_tnr")) / 2)
-    return (stats.join(auc, ["outcome", "run_id"], "left")
-                 .select("outcome", "run_id", "rows", "positives", "auc", "accuracy",
-                         balanced.alias("balanced_accuracy")))
+    return classification_report(pairs, ["outcome", "run_id"], "probability", "label", "prediction")
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 10000) -> DataFrame:
