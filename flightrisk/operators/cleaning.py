@@ -22,6 +22,24 @@ from .joins import broadcast_if_small
 TEXT_COLUMNS = ("op_unique_carrier", "op_carrier_fl_num", "origin", "dest")
 
 
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep the configured columns in the configured order (pruned at the scan)."""
+    return df.select(*names)
+
+
+def drop_unlabelled(df: DataFrame, responses: Sequence[str]) -> DataFrame:
+    """Drop a row when any listed response is null; pass only the responses a
+    model needs, so a missing value elsewhere never removes a row."""
+    return df.dropna(subset=list(responses))
+
+
+def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename all columns by position; a different number of names is an error."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns: {list(names)}")
+    return df.toDF(*names)
+
+
 def cast_columns(df: DataFrame, names: Sequence[str] = INT_COLUMNS) -> DataFrame:
     """Cast text columns in place to int; malformed values become null."""
     return df.withColumns({n: text_to_int(n) for n in names})

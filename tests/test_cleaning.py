@@ -66,3 +66,16 @@ def test_quality_report_counts(spark, scratch):
     # Five February flights sit in the July file; the rejected leap day has no date.
     assert report["late_rows"] == 4
     assert report["null_arr_del15"] == 3
+
+
+def test_select_drop_and_rename(spark):
+    df = spark.createDataFrame([("1.00", None, "x"), ("0.00", "3", "y"), (None, "1", "z")],
+                               "arr_del15 string, weather_delay string, origin string")
+    assert cleaning.select_columns(df, ["origin", "arr_del15"]).columns == ["origin", "arr_del15"]
+    assert cleaning.drop_unlabelled(df, ["arr_del15"]).count() == 2
+    assert cleaning.drop_unlabelled(df, ["arr_del15", "weather_delay"]).count() == 1
+    assert cleaning.rename_columns(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        cleaning.rename_columns(df, ["a", "b"])
+    typed = cleaning.cast_columns(df, ["arr_del15", "weather_delay"]).collect()
+    assert [(r["arr_del15"], r["weather_delay"]) for r in typed] == [(1, None), (0, 3), (None, 1)]
