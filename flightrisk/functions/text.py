@@ -39,16 +39,14 @@ def text_to_int(c: str | Column) -> Column:
     Truncating the integer part of the text avoids ANSI cast errors and
     never rounds.
     """
-    c = _col(c)
-    whole = F.regexp_extract(c, DECIMAL_TEXT, 1)
-    return F.when(c.rlike(DECIMAL_TEXT), whole.try_cast("int"))
+    # The anchored pattern yields '' for anything that is not a decimal
+    # number, and '' casts to null, so one regex pass does both jobs.
+    return F.regexp_extract(_col(c), DECIMAL_TEXT, 1).try_cast("int")
 
 
 def text_to_long(c: str | Column) -> Column:
     """Whole-number text (white space around it allowed) as bigint, else null."""
-    c = _col(c)
-    return F.when(c.rlike(WHOLE_NUMBER_TEXT),
-                  F.regexp_extract(c, WHOLE_NUMBER_TEXT, 1).try_cast("bigint"))
+    return F.regexp_extract(_col(c), WHOLE_NUMBER_TEXT, 1).try_cast("bigint")
 
 
 def parse_date_prefix(c: str | Column) -> Column:
