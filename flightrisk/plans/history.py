@@ -129,7 +129,11 @@ def target_itineraries_without_history(spark: SparkSession, data_dir: str) -> Da
     known = F.col("origin").isNotNull() & F.col("dest").isNotNull()
     target = (load_target(spark, data_dir).where(known)
               .groupBy(*legs).agg(F.count(F.lit(1)).alias("target_rows")))
-    flown = cleaned_history(spark, data_dir).where(known).select(*legs).distinct()
+    # Removing exact repeats cannot change which legs were flown, so the legs
+    # come straight from the valid raw rows (text columns are kept as typed)
+    # and the distinct shrinks them to a few rows per task before the shuffle.
+    raw = raw_history(spark, data_dir)
+    flown = raw.where(cleaning.is_valid_row() & known).select(*legs).distinct()
     # Null-safe equality: a leg typed without a carrier still matches itself.
     cond = [target[c].eqNullSafe(flown[c]) for c in legs]
     return target.join(flown, cond, "left_anti").select(*legs, "target_rows")
