@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import (date_from_parts, is_flight_number, parse_date_prefix,
                               text_to_int, text_to_long)
-from ..spec import CLEAN_COLUMNS, FLIGHT_KEY, INT_COLUMNS
+from ..spec import CLEAN_COLUMNS, INT_COLUMNS
 from .joins import broadcast_if_small
 
 TEXT_COLUMNS = ("op_unique_carrier", "op_carrier_fl_num", "origin", "dest")
@@ -76,19 +76,21 @@ def typed(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(raw: DataFrame, cluster_by: Sequence[str] | None = FLIGHT_KEY) -> DataFrame:
+def clean_records(raw: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
     """Validated, de-duplicated and typed rows of a raw history or schedule table.
 
     Exact repeats are removed on the raw text before typing, so two rows
     that only type alike stay two rows. Invalid rows are filtered before the
-    de-duplication shuffle. The shuffle is hash-partitioned by the typed
-    ``cluster_by`` columns (the flight key by default): repeats are rare, so
-    a map-side partial de-duplication would hash every row for little gain,
-    while clustering by flight spreads the work over all reducers and lets a
-    following per-flight step (such as keeping the newest delivery) reuse
-    the partitioning instead of shuffling again. Flight keys are fine
-    grained, so a busy airport or carrier never lands in one task. Pass
-    ``None`` for a plain de-duplication with partial aggregation.
+    de-duplication shuffle, and the de-duplication is partially aggregated
+    on the map side: however many copies of a chunk were delivered, each
+    task ships one copy, so a heavily repeated row never overloads the
+    reducer that owns it.
+
+    ``cluster_by`` instead hash-partitions the rows by those (typed) columns
+    before de-duplicating, so a following per-key step reuses the
+    partitioning and one shuffle is saved; it gives up the map-side
+    collapse of copies, so use it only for inputs known to carry few
+    repeats of any one row.
     """
     valid = raw.where(is_valid_row())
     if cluster_by:

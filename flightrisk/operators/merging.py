@@ -1,8 +1,10 @@
 """Newest-wins merges: re-delivered flights, scoring runs, point-in-time views.
 
 Each keeps one row per key, chosen by a version column (load time or run
-id). The plans use a window partitioned by the key; keys are single
-flights, so no key is large however skewed airports or carriers are.
+id), with ``row_number() = 1`` over a window partitioned by the key. Spark
+runs that filter as a group limit on the map side too, so every task ships
+at most one row per key: even a key with a huge number of deliveries or
+copies sends only a few rows to its reducer.
 """
 
 from __future__ import annotations
@@ -82,11 +84,12 @@ def run_changes(published: DataFrame) -> DataFrame:
     """Newest score of each flight next to the score of the run before it.
 
     Only flights scored by two or more distinct runs are returned. Each run
-    contributes one row per flight, chosen as in ``latest_scores``. Rows are
-    clustered by flight once, so both windows run on the same partitions.
+    contributes one row per flight, chosen as in ``latest_scores``; that
+    choice keeps one row per flight and run in every task before the
+    shuffle, so repeated copies never pile up in one reducer.
     """
     key = list(SCORED_FLIGHT_KEY)
-    rows = published.select(*PUBLISHED_COLUMNS).repartition(*[F.col(k) for k in key])
+    rows = published.select(*PUBLISHED_COLUMNS)
     per_run = newest_per_key(rows, key + ["run_id"], "scored_at", SCORE_TIEBREAK[1:])
     w = Window.partitionBy(*key).orderBy(F.col("run_id").desc())
     ranked = per_run.select(

@@ -12,7 +12,7 @@ from ..functions.text import date_from_parts as date_from_parts_expr
 from ..functions.text import normalise_code, parse_date_prefix, text_to_int
 from ..operators import cleaning, merging
 from ..sources.raw import read_table
-from ..spec import FLIGHT_KEY, INT_COLUMNS
+from ..spec import INT_COLUMNS
 
 # Point in time of the reproducible-retraining view when none is given.
 DEFAULT_AS_OF = dt.datetime(2018, 1, 1, 0, 0, 0)
@@ -27,10 +27,10 @@ def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The de-duplication shuffle is keyed by flight, so the newest-delivery
-    # window that follows runs on the same partitions without a second shuffle.
-    cleaned = cleaning.clean_records(raw_history(spark, data_dir), cluster_by=FLIGHT_KEY)
-    return merging.merge_history(cleaned)
+    # Two shuffles, each reduced on the map side: the de-duplication collapses
+    # repeated copies per task, and the newest-delivery filter keeps one row
+    # per flight per task before the flight-keyed shuffle.
+    return merging.merge_history(cleaned_history(spark, data_dir))
 
 
 def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,7 @@ def upsert_history_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame
 def history_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The merged history as it stood at ``as_of``, for reproducible retraining."""
     raw = raw_history(spark, data_dir).where(F.col("loaded_at") <= F.lit(as_of))
-    cleaned = cleaning.clean_records(raw, cluster_by=FLIGHT_KEY)
-    return merging.merge_history(cleaned)
+    return merging.merge_history(cleaning.clean_records(raw))
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
