@@ -45,3 +45,19 @@ def test_ingest_job_writes_table_and_quarantine(spark, data_root, scratch):
     got = spark.read.parquet(table).select(*CLEAN_COLUMNS)
     assert as_bag(got.collect()) == as_bag(cleaning.clean_records(raw).collect())
     assert spark.read.parquet(quarantine).count() == cleaning.rejected_records(raw).count()
+
+
+def test_command_line_ingest(spark, scratch):
+    from .test_cleaning import DIRTY_CSV, write
+    # The command line reads the full export layout; build one from the test rows.
+    header, *rows = DIRTY_CSV.splitlines()
+    full = ["YEAR,MONTH,DAY_OF_MONTH,DAY_OF_WEEK,FL_DATE,OP_UNIQUE_CARRIER,OP_CARRIER_FL_NUM,ORIGIN,DEST,"
+            "ORIGIN_AIRPORT_ID,DEST_AIRPORT_ID,FLIGHTS,ARR_DELAY,WEATHER_DELAY,ARR_DEL15,CANCELLED,DIVERTED"]
+    for line in rows:
+        v = line.split(",")
+        full.append(",".join(v[:9] + ["", "", "1.00", ""] + v[9:12] + ["0.00"]))
+    write(f"{scratch}/full", "ontime_2019_07.csv", "\n".join(full) + "\n")
+    jobs.main(["ingest", "--input", f"{scratch}/full", "--table", f"{scratch}/table",
+               "--quarantine", f"{scratch}/bad"])
+    assert spark.read.parquet(f"{scratch}/table").count() == 7
+    assert spark.read.parquet(f"{scratch}/bad").count() == 1
