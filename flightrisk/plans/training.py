@@ -227,3 +227,28 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         prepared.release()
         cleaned.unpersist()
     return spark.createDataFrame(rows, ACCURACY_SCHEMA)
+
+
+DRIVER_COLUMNS = ("outcome", "feature", "value", "slot", "coefficient", "rows")
+
+
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives each outcome's score: per outcome, every carrier, airport,
+    flight number, month, day and weekday value of the training rows with
+    the baseline's coefficient for it (positive raises the risk) and the
+    number of training rows carrying it."""
+    cleaned = _cleaned(spark, data_dir)
+    prepared = model.prepare(cleaned, OUTCOMES)
+    out = None
+    try:
+        for outcome in OUTCOMES:
+            ts = prepared.training_set(outcome)
+            drivers = model.coefficients(ts, model.fit_baseline(ts)).select(
+                F.lit(outcome).alias("outcome"), *DRIVER_COLUMNS[1:])
+            out = drivers if out is None else out.unionByName(drivers)
+        # Written to the shared checkpoint folder before the cached training
+        # rows are released, so the result does not recompute them.
+        return out.checkpoint(eager=True)
+    finally:
+        prepared.release()
+        cleaned.unpersist()

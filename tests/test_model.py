@@ -64,3 +64,18 @@ def test_serving_rows_threshold_and_layout(spark):
     got = out.collect()
     assert [r["prediction"] for r in got] == [0.0, 1.0, 0.0]
     assert got[0]["flight_num"] == "0738"
+
+
+def test_coefficients_follow_group_shares(spark):
+    df = flights(spark)
+    prepared = model.prepare(df, ["delay"], SPEC, key=["rid"])
+    try:
+        ts = prepared.training_set("delay")
+        drivers = {r["value"]: (r["coefficient"], r["rows"], r["feature"])
+                   for r in model.coefficients(ts, model.logistic(max_iter=100).fit(ts.train)).collect()}
+        assert set(drivers) == {"SEA", "JFK", "ORD"}
+        assert drivers["ORD"][0] > drivers["SEA"][0] > drivers["JFK"][0]
+        assert sum(v[1] for v in drivers.values()) == ts.train_rows
+        assert {v[2] for v in drivers.values()} == {"origin"}
+    finally:
+        prepared.release()
