@@ -5,7 +5,6 @@ and restart."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from flightrisk.operators import cleaning, merging
 from flightrisk.streaming import daily_rates, ingest, merge_runs
