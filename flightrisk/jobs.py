@@ -5,6 +5,8 @@ Run from the command line, for example::
     python -m flightrisk.jobs ingest --input hdfs:///landing/ontime/ \\
         --table hdfs:///tables/history --quarantine hdfs:///tables/quarantine
     python -m flightrisk.jobs predict --tables hdfs:///tables --store hdfs:///results
+    python -m flightrisk.jobs stream-ingest --landing hdfs:///landing/ontime \\
+        --output hdfs:///tables/stream --checkpoint hdfs:///checkpoints/ingest
 
 (on a cluster, submit a launcher script that calls ``flightrisk.jobs.main``
 with the package shipped through ``--py-files``).
@@ -105,6 +107,30 @@ def predict(spark: SparkSession, history_raw: DataFrame, target_raw: DataFrame,
         target.unpersist()
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start one streaming job on Parquet files landing in ``args.landing``;
+    their schema is taken from the files already there."""
+    from .streaming import daily_rates, ingest, lookups, merge_runs
+
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(args.landing).schema
+    out, ckpt, once = args.output.rstrip("/"), args.checkpoint, not args.continuous
+    if args.job == "stream-ingest":
+        query = ingest.start(spark, args.landing, schema, f"{out}/history", f"{out}/quarantine", ckpt,
+                             available_now=once)
+    elif args.job == "stream-rates":
+        query = daily_rates.start(spark, args.landing, schema, f"{out}/delivered", f"{out}/rates", ckpt,
+                                  available_now=once)
+    elif args.job == "stream-merge-runs":
+        query = merge_runs.start(spark, args.landing, schema, f"{out}/delivered", f"{out}/serving", ckpt,
+                                 available_now=once)
+    else:
+        if not args.results:
+            raise SystemExit("stream-lookups needs --results")
+        query = lookups.start(spark, args.landing, schema, store.read_results(spark, args.results),
+                              f"{out}/answers", ckpt, available_now=once)
+    query.awaitTermination()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flightrisk.jobs", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
@@ -119,8 +145,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     p.add_argument("--tables", required=True, help="folder with ontime_history and target_flights tables")
     p.add_argument("--store", required=True)
     p.add_argument("--outcome", action="append", choices=OUTCOMES)
+    for name, help_text in (("stream-ingest", "ingest history files as they land"),
+                            ("stream-rates", "keep daily delay rates current as history files land"),
+                            ("stream-merge-runs", "merge scoring runs into the serving table as they land"),
+                            ("stream-lookups", "answer lookup requests as they land")):
+        p = sub.add_parser(name, help=help_text)
+        p.add_argument("--landing", required=True, help="folder that receives Parquet files")
+        p.add_argument("--output", required=True, help="folder of the job's tables")
+        p.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+        p.add_argument("--results", help="result store answered by stream-lookups")
+        p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when idle")
     args = parser.parse_args(argv)
     spark = build_session("flightrisk-" + args.job)
+    if args.job.startswith("stream-"):
+        run_stream(spark, args)
+        return
     if args.job == "ingest":
         ingest(spark, raw_source.scan_history_csv(spark, args.input), args.table, args.quarantine)
     elif args.job == "merge-history":

@@ -61,3 +61,15 @@ def test_command_line_ingest(spark, scratch):
                "--quarantine", f"{scratch}/bad"])
     assert spark.read.parquet(f"{scratch}/table").count() == 7
     assert spark.read.parquet(f"{scratch}/bad").count() == 1
+
+
+def test_command_line_stream_ingest(spark, scratch):
+    raw = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "ontime_history")
+    one_file = raw.where(F.col("source_file") == "ontime_2017_05.csv")
+    one_file.coalesce(1).write.parquet(f"{scratch}/landing/ontime_2017_05")
+    args = ["stream-ingest", "--landing", f"{scratch}/landing", "--output", f"{scratch}/out",
+            "--checkpoint", f"{scratch}/ckpt"]
+    jobs.main(args)
+    jobs.main(args)  # a second run finds nothing new
+    got = spark.read.parquet(f"{scratch}/out/history").select(*CLEAN_COLUMNS)
+    assert as_bag(got.collect()) == as_bag(cleaning.clean_records(one_file).collect())
