@@ -79,3 +79,10 @@ def test_select_drop_and_rename(spark):
         cleaning.rename_columns(df, ["a", "b"])
     typed = cleaning.cast_columns(df, ["arr_del15", "weather_delay"]).collect()
     assert [(r["arr_del15"], r["weather_delay"]) for r in typed] == [(1, None), (0, 3), (None, 1)]
+
+
+def test_balance_ratio_and_single_class(spark):
+    df = spark.createDataFrame([(1,), (0,), (0,), (0,), (None,)], "label int")
+    assert features.balance_ratio(df) == pytest.approx(0.75)
+    with pytest.raises(ValueError, match="single class"):
+        features.balance_ratio(df.where("label = 0"))
