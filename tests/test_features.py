@@ -7,7 +7,7 @@ from flightrisk.spec import FLIGHT_FEATURES, FeatureSpec
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """Plain MurmurHash3 x86 32-bit, written out for the test."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed & mask
     n = len(data)
