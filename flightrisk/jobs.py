@@ -108,18 +108,21 @@ def predict(spark: SparkSession, history_raw: DataFrame, target_raw: DataFrame,
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start one streaming job on Parquet files landing in ``args.landing``;
-    their schema is taken from the files already there."""
+    """Start one streaming job on files landing in ``args.landing``. The schema
+    of Parquet files is taken from the files already there; CSV exports are
+    read as raw text with their header checked."""
     from .streaming import daily_rates, ingest, lookups, merge_runs
 
-    schema = spark.read.option("recursiveFileLookup", "true").parquet(args.landing).schema
+    fmt = args.format
+    schema = (None if fmt == "csv"
+              else spark.read.option("recursiveFileLookup", "true").parquet(args.landing).schema)
     out, ckpt, once = args.output.rstrip("/"), args.checkpoint, not args.continuous
     if args.job == "stream-ingest":
         query = ingest.start(spark, args.landing, schema, f"{out}/history", f"{out}/quarantine", ckpt,
-                             available_now=once)
+                             fmt=fmt, available_now=once)
     elif args.job == "stream-rates":
         query = daily_rates.start(spark, args.landing, schema, f"{out}/delivered", f"{out}/rates", ckpt,
-                                  available_now=once)
+                                  fmt=fmt, available_now=once)
     elif args.job == "stream-merge-runs":
         query = merge_runs.start(spark, args.landing, schema, f"{out}/delivered", f"{out}/serving", ckpt,
                                  available_now=once)
@@ -154,6 +157,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         p.add_argument("--output", required=True, help="folder of the job's tables")
         p.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
         p.add_argument("--results", help="result store answered by stream-lookups")
+        p.add_argument("--format", choices=("parquet", "csv"), default="parquet",
+                       help="landing file format; csv is read as raw export text (history streams)")
         p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when idle")
     args = parser.parse_args(argv)
     spark = build_session("flightrisk-" + args.job)

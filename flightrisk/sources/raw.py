@@ -33,12 +33,24 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] = RAW_HISTOR
     and modification time. Header names are matched case-insensitively and
     must appear in this order. Empty fields are null.
     """
-    content = [c for c in columns if c not in FILE_COLUMNS]
-    df = (spark.read.schema(text_schema(content))
-          .option("header", True)
-          .option("enforceSchema", False)
-          .option("mode", "FAILFAST")
+    df = (spark.read.schema(text_schema(content_columns(columns)))
+          .options(**CSV_OPTIONS)
           .csv(path))
+    return with_file_columns(df, columns)
+
+
+# Header required, checked against the declared schema; malformed files fail.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
+
+def content_columns(columns: Sequence[str]) -> list[str]:
+    """The columns that a file's content holds (not derived from the file)."""
+    return [c for c in columns if c not in FILE_COLUMNS]
+
+
+def with_file_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` in order, taking ``source_file`` and ``loaded_at`` from the
+    name and modification time of the file each row was read from."""
     derived = {
         "source_file": F.col("_metadata.file_name"),
         "loaded_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),

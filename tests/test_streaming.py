@@ -103,3 +103,26 @@ def test_merge_runs_stream_newest_run_wins_in_any_order(spark, scratch):
                          ckpt).awaitTermination()
     got = {r["date"].day: (r["run_id"], r["probability"]) for r in merge_runs.read_serving(spark, serving).collect()}
     assert got == {1: (2, 0.7), 2: (1, 0.4)}
+
+
+def test_ingest_stream_reads_raw_csv_exports(spark, scratch):
+    from flightrisk.sources.raw import scan_history_csv
+
+    from .test_cleaning import DIRTY_CSV, write
+
+    header, *rows = DIRTY_CSV.splitlines()
+    full = ["YEAR,MONTH,DAY_OF_MONTH,DAY_OF_WEEK,FL_DATE,OP_UNIQUE_CARRIER,OP_CARRIER_FL_NUM,ORIGIN,DEST,"
+            "ORIGIN_AIRPORT_ID,DEST_AIRPORT_ID,FLIGHTS,ARR_DELAY,WEATHER_DELAY,ARR_DEL15,CANCELLED,DIVERTED"]
+    for line in rows:
+        v = line.split(",")
+        full.append(",".join(v[:9] + ["", "", "1.00", ""] + v[9:12] + ["0.00"]))
+    landing = os.path.join(scratch, "in")
+    table, quarantine, ckpt = (os.path.join(scratch, d) for d in ("table", "bad", "ckpt"))
+    write(os.path.join(landing, "a"), "ontime_2019_07.csv", "\n".join(full[:5]) + "\n")
+    ingest.start(spark, landing, None, table, quarantine, ckpt, fmt="csv").awaitTermination()
+    write(os.path.join(landing, "b"), "ontime_2019_08.csv", "\n".join([full[0]] + full[5:]) + "\n")
+    ingest.start(spark, landing, None, table, quarantine, ckpt, fmt="csv").awaitTermination()
+    batch = cleaning.clean_records(scan_history_csv(spark, [os.path.join(landing, "a"), os.path.join(landing, "b")]))
+    got = ingest.read_table(spark, table)
+    assert as_bag(got.collect()) == as_bag(batch.collect())
+    assert {r["source_file"] for r in got.collect()} == {"ontime_2019_07.csv", "ontime_2019_08.csv"}
