@@ -4,6 +4,7 @@ model choice and scoring of the 2020 schedule."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -73,23 +74,26 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cleaned_history(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _test_auc(ts: model.TrainingSet, fitted) -> tuple[int, float | None]:
-    scored = model.score(fitted, ts.test).select(F.lit(0).alias("_g"),
-                                                 model.positive_probability().alias("score"), "label")
-    row = grouped_auc(scored, ["_g"], "score", "label").first()
-    return (row["rows"], row["auc"]) if row else (0, None)
-
-
 def fit_quality(spark: SparkSession, cleaned: DataFrame, outcomes: Sequence[str],
                 spec: FeatureSpec = FLIGHT_FEATURES, key=FLIGHT_KEY) -> DataFrame:
-    """Per outcome: train and test rows and the baseline's test AUC."""
+    """Per outcome: train and test rows and the baseline's test AUC.
+
+    The outcomes' baselines are fitted concurrently (each fit is its own
+    Spark job) and all test AUCs come from one grouped, exact AUC job.
+    """
     prepared = model.prepare(cleaned, outcomes, spec, key)
-    rows = []
     try:
-        for outcome in outcomes:
-            ts = prepared.training_set(outcome)
-            test_rows, auc = _test_auc(ts, model.fit_baseline(ts))
-            rows.append((outcome, ts.train_rows, test_rows, auc))
+        sets = [prepared.training_set(o) for o in outcomes]
+        with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+            fitted = list(pool.map(model.fit_baseline, sets))
+        scored = None
+        for ts, m in zip(sets, fitted):
+            part = model.score(m, ts.test).select(F.lit(ts.outcome).alias("outcome"),
+                                                  model.positive_probability().alias("score"), "label")
+            scored = part if scored is None else scored.unionByName(part)
+        aucs = {r["outcome"]: (r["rows"], r["auc"])
+                for r in grouped_auc(scored, ["outcome"], "score", "label").collect()}
+        rows = [(ts.outcome, ts.train_rows, *aucs.get(ts.outcome, (0, None))) for ts in sets]
     finally:
         prepared.release()
     return spark.createDataFrame(rows, QUALITY_SCHEMA)
