@@ -80,3 +80,13 @@ def test_split_laws(spark, data_root):
     assert a.exceptAll(b).count() == 0
     share = a.agg(F.avg(F.col("in_train").cast("double"))).first()[0]
     assert abs(share - 0.8) < 0.01
+
+
+def test_history_slots_match_brute_force(spark, data_root):
+    from flightrisk.plans import training
+
+    rows = training.hash_features(spark, f"{data_root}/sf0.001").collect()
+    names = list(FLIGHT_FEATURES.categorical)
+    assert len(rows) > 1000
+    for r in rows:
+        assert list(zip(r["indices"], r["values"])) == brute_force(r, names)
