@@ -88,14 +88,14 @@ def merge_run_into_serving(spark: SparkSession, scores: DataFrame, table: str) -
 
 
 def predict(spark: SparkSession, history_raw: DataFrame, target_raw: DataFrame, result_root: str,
-            outcomes: Sequence[str] = OUTCOMES) -> None:
+            outcomes: Sequence[str] = OUTCOMES, grid=None) -> None:
     """Clean the history once, train, tune and choose a model per outcome,
     score the cleaned schedule and write each outcome's serving rows to the
     result store, replacing that outcome's previous rows. A rerun after a
     stop replaces partial results instead of adding to them."""
     cleaned = cleaning.clean_records(history_raw).persist()
     try:
-        fitted = training.chosen_models(cleaned, outcomes)
+        fitted = training.chosen_models(cleaned, outcomes, grid)
     finally:
         cleaned.unpersist()
     target = cleaning.clean_records(target_raw).persist()

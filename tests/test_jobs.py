@@ -73,3 +73,22 @@ def test_command_line_stream_ingest(spark, scratch):
     jobs.main(args)  # a second run finds nothing new
     got = spark.read.parquet(f"{scratch}/out/history").select(*CLEAN_COLUMNS)
     assert as_bag(got.collect()) == as_bag(cleaning.clean_records(one_file).collect())
+
+
+def test_predict_job_replaces_outcomes_on_rerun(spark, data_root, scratch):
+    from flightrisk.sources import results as store
+    from flightrisk.spec import GridPoint
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    history_raw = read_table(spark, data_dir, "ontime_history")
+    target_raw = read_table(spark, data_dir, "target_flights")
+    grid = [GridPoint(0.0, True, 10, 0.01), GridPoint(0.0, True, 10, 2.0)]
+    root = f"{scratch}/results"
+    jobs.predict(spark, history_raw, target_raw, root, ["delay", "cancellation"], grid)
+    jobs.predict(spark, history_raw, target_raw, root, ["delay"], grid)  # rerun of one outcome
+    stored = store.read_results(spark, root)
+    target_rows = cleaning.clean_records(target_raw).count()
+    counts = {r["outcome"]: r["count"] for r in stored.groupBy("outcome").count().collect()}
+    assert counts == {"delay": target_rows, "cancellation": target_rows}
+    assert sorted(d for d in os.listdir(root) if d.startswith("outcome=")) == [
+        "outcome=cancellation", "outcome=delay"]
