@@ -126,3 +126,35 @@ def test_ingest_stream_reads_raw_csv_exports(spark, scratch):
     got = ingest.read_table(spark, table)
     assert as_bag(got.collect()) == as_bag(batch.collect())
     assert {r["source_file"] for r in got.collect()} == {"ontime_2019_07.csv", "ontime_2019_08.csv"}
+
+
+def test_scored_stream_equals_batch_scoring(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from flightrisk.operators import model
+    from flightrisk.plans import training
+    from flightrisk.sources.raw import read_table
+    from flightrisk.spec import GridPoint
+    from flightrisk.streaming import scoring
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    cleaned = cleaning.clean_records(read_table(spark, data_dir, "ontime_history")).persist()
+    try:
+        fitted = training.chosen_models(cleaned, ["delay"], [GridPoint(0.0, True, 10, 0.01)])["delay"]
+    finally:
+        cleaned.unpersist()
+    target = read_table(spark, data_dir, "target_flights")
+    landing, results, ckpt = (os.path.join(scratch, d) for d in ("in", "results", "ckpt"))
+    files = sorted(r[0] for r in target.select("source_file").distinct().collect())
+    for phase in (files[:len(files) // 2], files[len(files) // 2:]):
+        for name in phase:
+            target.where(F.col("source_file") == name).write.parquet(os.path.join(landing, name))
+        scoring.start(spark, landing, target.schema, fitted, results, ckpt,
+                      max_files_per_trigger=3).awaitTermination()
+    streamed = scoring.read_scored(spark, results).collect()
+    batch = model.serving_rows(fitted.transform(cleaning.clean_records(target))).collect()
+    assert len(streamed) == len(batch)
+
+    def rounded(rows):
+        return as_bag([tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows])
+    assert rounded(streamed) == rounded(batch)
