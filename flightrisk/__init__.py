@@ -13,6 +13,8 @@ Subpackages:
 * ``plans``      named queries over a folder of tables.
 * ``streaming``  Structured Streaming versions of the ingest, scoring,
   merge and lookup jobs.
+* ``jobs``       end-to-end jobs that maintain stored tables, with a
+  command line (``python -m flightrisk.jobs --help``).
 """
 
 __version__ = "0.1.0"
