@@ -5,8 +5,8 @@ before each. To merge shards it is enough to know how their sorted suffixes
 interleave. That is found without comparing suffixes: knowing the interleave
 by the first ``h`` bytes, one stable pass that deals all rows out by the byte
 before them gives the interleave by the first ``h + 1`` bytes. Rows that no
-pass has set apart share a prefix as long as the number of passes, so the
-repeated strings of a length come out as intervals after that many passes.
+pass has set apart share a prefix as long as passes have come, so the repeated
+strings of a length come out as intervals.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from __future__ import annotations
 import numpy as np
 
 #: Rows that are merged at a time if they can be; they stay in a processor's cache.
-MERGE_BYTES = 1 << 16
+MERGE_BYTES = 1 << 17
 SHARDS = 3
+#: Bytes that fit in a machine word; the first interleave goes by so many.
+_WORD = 8
 
 
 def _follow(step: np.ndarray, times: int) -> np.ndarray:
@@ -30,19 +32,22 @@ def _follow(step: np.ndarray, times: int) -> np.ndarray:
     return out
 
 
-def sorted_rotations(symbols: np.ndarray, following: np.ndarray, length: int) -> np.ndarray:
-    """Places in the order of the ``length`` symbols that follow from each on."""
-    key, step, known = symbols.astype(np.uint64), following, 1
-    while known < min(length, 8):
-        key = key << np.uint64(8 * known) | key[step]
-        step, known = step[step], known * 2
+def _changes(values: np.ndarray) -> np.ndarray:
+    """0, then how often the values have changed so far."""
+    out = np.zeros(len(values), np.int64)
+    np.cumsum(values[1:] != values[:-1], out=out[1:])
+    return out
+
+
+def _sorted_suffixes(key: np.ndarray, following: np.ndarray, length: int) -> np.ndarray:
+    """Places in the order of the ``length`` symbols from each on; ``key`` holds the first ``_WORD`` of them."""
+    known = _WORD
     while True:
         order = np.argsort(key)
         if known >= length:
             return order
-        ordered = key[order]
         rank = np.empty(len(key), np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
+        rank[order] = _changes(key[order])
         further = min(known, length - known)
         key = rank << np.uint64(32) | rank[_follow(following, further)]
         known += further
@@ -53,7 +58,7 @@ def repeated_strings(data: np.ndarray, lengths: np.ndarray, length: int, shards:
 
     ``lengths`` are those of the strings, which lie end to end. A place with
     fewer than ``length`` bytes left in its string has -1. The byte 255, which
-    no UTF-8 text holds, may not occur.
+    no UTF-8 text holds, may not occur, and ``length`` is at least 8.
     """
     if not len(data):
         return np.empty(0, np.int64)
@@ -65,32 +70,49 @@ def repeated_strings(data: np.ndarray, lengths: np.ndarray, length: int, shards:
     symbols[real] = data + 1
     following = np.arange(1, len(symbols) + 1)
     following[ends - 1] = ends - lengths - 1
+    word, step, known = symbols.astype(np.uint64), following, 1
+    while known < _WORD:
+        word = word << np.uint64(8 * known) | word[step]
+        step, known = step[step], known * 2
     # Shards are runs of whole strings of about the same size.
     targets = np.arange(1, shards) * len(symbols) // shards
     borders = np.unique(np.concatenate([[0], ends[np.searchsorted(ends, targets)], [len(symbols)]]))
     places, shard = [], []
     for k, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)):
-        places.append(a + sorted_rotations(symbols[a:b], following[a:b] - a, length))
+        places.append(a + _sorted_suffixes(word[a:b], following[a:b] - a, length))
         shard.append(np.full(b - a, k, np.uint8))
     places, shard = np.concatenate(places), np.concatenate(shard)
     before = np.empty(len(symbols), np.uint8)
     before[following] = symbols
     transform = before[places]
+    owner = np.repeat(np.arange(len(lengths)), lengths + 1)
+    whole = np.repeat(ends, lengths + 1) - 1 - np.arange(len(symbols)) >= length
 
-    row = np.arange(len(symbols), dtype=np.int32)
-    prefix = np.zeros(len(symbols), np.int32)
-    numbers = row.copy()
-    for _ in range(length):
+    # Shards are sorted already, so their first words only need merging.
+    row = np.argsort(word[places], kind="stable")
+    shard, prefix = shard[row], _changes(word[places][row])
+    out = np.full(len(symbols), -1)
+    for known in range(_WORD, length):
+        if known in (length // 2, 3 * length // 4):
+            # A string that shares no prefix with others by now repeats nothing, and is done.
+            place = places[row]
+            shared = np.bincount(prefix)[prefix] > 1
+            open_strings = np.zeros(len(lengths), bool)
+            open_strings[owner[place[shared & whole[place]]]] = True
+            out[place] = len(symbols) + place
+            left = open_strings[owner[places]]
+            kept = left[row]
+            row, shard, prefix = (np.cumsum(left) - 1)[row[kept]], shard[kept], prefix[kept]
+            places, transform = places[left], transform[left]
         symbol = transform[row]
         dealt = np.argsort(symbol, kind="stable")
         shard, prefix, symbol = shard[dealt], prefix[dealt], symbol[dealt]
         apart = (prefix[1:] != prefix[:-1]) | (symbol[1:] != symbol[:-1])
-        prefix[0] = 0
-        np.cumsum(apart, out=prefix[1:], dtype=np.int32)
+        prefix = np.zeros(len(row), np.int64)
+        np.cumsum(apart, out=prefix[1:])
         # The rows of each shard keep the order that they have in the shard.
-        row[np.concatenate([np.flatnonzero(shard == k) for k in range(len(borders) - 1)])] = numbers
-    out = np.empty(len(symbols), np.int64)
+        row = np.empty(len(shard), np.int64)
+        row[np.concatenate([np.flatnonzero(shard == k) for k in range(len(borders) - 1)])] = np.arange(len(row))
     out[places[row]] = prefix
-    left = np.repeat(ends, lengths + 1) - 1 - np.arange(len(symbols))
-    out[left < length] = -1
+    out[~whole] = -1
     return out[real]

@@ -66,27 +66,30 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(part, doc_id, piece, known) rows; a key that documents of one batch share leaves it once."""
     for batch in batches:
-        ids = batch.column(0).to_numpy()
-        for row, data, offsets in text_blocks(batch.column(1), 8 << 20):
+        ids, found = batch.column(0).to_numpy(), []
+        for row, data, offsets in text_blocks(batch.column(1)):
             key, text, start, size = pieces(data, offsets)
-            doc, piece = ids[row + text], (start - offsets[text]) * _PACK + size
-            order = np.lexsort((doc, key))
-            key, doc, piece = key[order], doc[order], piece[order]
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
-            count = np.diff(np.append(first, len(key)))
-            several = doc[first] != doc[first + count - 1]
-            known = np.repeat(several, count)
-            # Known rows need no company any more and are spread by a hash of their own.
-            part = np.where(known, mix(key + doc.view(np.uint64) + piece.view(np.uint64)), key)
-            lead = first[several]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([part, key[lead]]).view(np.int64)),
-                    pa.array(np.concatenate([doc, doc[lead]])),
-                    pa.array(np.concatenate([np.where(known, -piece, piece), np.zeros(len(lead), np.int64)])),
-                ],
-                ["part", "doc_id", "piece"],
-            )
+            found.append((key, ids[row + text], (start - offsets[text]) * _PACK + size))
+        if not found:
+            continue
+        key, doc, piece = (np.concatenate(column) for column in zip(*found, strict=True))
+        order = np.lexsort((doc, key))
+        key, doc, piece = key[order], doc[order], piece[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
+        count = np.diff(np.append(first, len(key)))
+        several = doc[first] != doc[first + count - 1]
+        known = np.repeat(several, count)
+        # Known rows need no company any more and are spread by a hash of their own.
+        part = np.where(known, mix(key + doc.view(np.uint64) + piece.view(np.uint64)), key)
+        lead = first[several]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate([part, key[lead]]).view(np.int64)),
+                pa.array(np.concatenate([doc, doc[lead]])),
+                pa.array(np.concatenate([np.where(known, -piece, piece), np.zeros(len(lead), np.int64)])),
+            ],
+            ["part", "doc_id", "piece"],
+        )
 
 
 def _shared_pieces(texts: DataFrame) -> DataFrame:
