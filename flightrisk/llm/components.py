@@ -6,17 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Makes Spark remove a finished query's shuffle files at once, not when the driver happens to collect garbage.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df``, computed once and written to the folder in spark.checkpoint.dir.
 
     Later steps read the written rows, so losing an executor costs none of the
-    work before this point.
+    work before this point, and the shuffle files that led here can go.
     """
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        # A new query, since a query takes this setting when it is made.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -104,6 +104,22 @@ def _shared_pieces(texts: DataFrame) -> DataFrame:
     return shared.groupBy("doc_id").agg(F.collect_list(F.abs("piece")).alias("pieces"))
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes) of the texts of ``LENGTH`` bytes or more that an earlier document has word for word.
+
+    All of their strings start in that document too, so however many copies
+    there are, only the first one needs to be searched.
+    """
+    size = F.octet_length("text").cast("long")
+    named = settled(
+        texts.where(size >= LENGTH).select(
+            "doc_id", size.alias("n_bytes"), F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("check")
+        )
+    )
+    first = named.groupBy("hash", "check").agg(F.min("doc_id").alias("first_id"))
+    return settled(named.join(first, ["hash", "check"]).where(F.col("doc_id") > F.col("first_id")).select("doc_id", "n_bytes"))
+
+
 def _located(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """(bytes, doc_id, start in the text, start in bytes, number of strings, hash) of a batch's shared pieces."""
     ids, lists = batch.column(0).to_numpy(), batch.column(2)
@@ -118,7 +134,7 @@ def _located(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, hash, first_id, last_id, string): each different piece of a batch, with the documents it lies between."""
+    """(key, first_id, last_id, string): each different piece of a batch, with the documents it lies between."""
     for batch in batches:
         for data, hashes, doc, _, start, size, name in _located(batch):
             if not len(name):
@@ -133,13 +149,13 @@ def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.cumsum(length)
             strings = data[np.repeat(start - ends + length, length) + np.arange(ends[-1])]
             bounds = np.concatenate([[0], ends]).astype(np.int32)
-            columns = [key.view(np.int64), name[order].view(np.int64), doc[order], last]
+            columns = [key.view(np.int64), doc[order], last]
             yield pa.RecordBatch.from_arrays(
                 [
                     *map(pa.array, columns),
                     pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(strings)]),
                 ],
-                ["key", "hash", "first_id", "last_id", "string"],
+                ["key", "first_id", "last_id", "string"],
             )
 
 
@@ -156,15 +172,16 @@ def _merged(rows: pa.Table) -> pa.RecordBatch:
 
     Pieces that no document after that one has are left out.
     """
-    name, key = rows.column("hash").to_numpy(), rows.column("key").to_numpy()
-    order = np.lexsort((name, key))
+    strings = rows.column("string").combine_chunks()
+    # One block: the strings are merged together, however long they are.
+    _, data, bounds = next(text_blocks(strings, 1 << 62))
+    name = span_hash(prefix_hash(data), bounds[:-1], bounds[1:])
+    order = np.argsort(name)
     begins = np.flatnonzero(np.concatenate([[True], name[order][1:] != name[order][:-1]]))
     name = name[order[begins]]
     lowest = np.minimum.reduceat(rows.column("first_id").to_numpy()[order], begins)
     highest = np.maximum.reduceat(rows.column("last_id").to_numpy()[order], begins)
-    strings = rows.column("string").take(pa.array(order[begins])).combine_chunks()
-    # One block: the strings are merged together, however long they are.
-    _, data, bounds = next(text_blocks(strings, 1 << 62))
+    _, data, bounds = next(text_blocks(strings.take(pa.array(order[begins])), 1 << 62))
     lengths = np.diff(bounds)
     number = repeated_strings(data, lengths, LENGTH)
     place = np.flatnonzero(number >= 0)
@@ -177,7 +194,7 @@ def _merged(rows: pa.Table) -> pa.RecordBatch:
     used = owner[begins] < highest[piece[begins]]
     begins, size = begins[used], size[used]
     offset = place[begins] - bounds[piece[begins]]
-    columns = [name[piece[begins]], offset, size, owner[begins]]
+    columns = [name[piece[begins]].view(np.int64), offset, size, owner[begins]]
     return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["hash", "offset", "size", "first_id"])
 
 
@@ -189,7 +206,7 @@ def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not batch.num_rows:
             continue
         keys = batch.column(0).to_numpy()
-        size = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(4)).to_numpy())])
+        size = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(3)).to_numpy())])
         changes = np.flatnonzero(np.concatenate([[last is not None and keys[0] != last], keys[1:] != keys[:-1]]))
         done = 0
         for change in changes:
@@ -251,16 +268,19 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
-    shared = settled(_shared_pieces(named))
+    copies = _copies(named)
+    originals = named.select("doc_id").join(copies, "doc_id", "left_anti")
+    shared = settled(_shared_pieces(named).join(originals, "doc_id", "left_semi"))
     found = named.join(shared, "doc_id").select("doc_id", "text", "pieces")
-    strings = found.mapInArrow(_different, "key long, hash long, first_id long, last_id long, string binary")
+    strings = found.mapInArrow(_different, "key long, first_id long, last_id long, string binary")
     by_key = strings.repartition("key").sortWithinPartitions("key")
-    owners = by_key.mapInArrow(_first_owners, "hash long, offset long, size long, first_id long")
+    owners = settled(by_key.mapInArrow(_first_owners, "hash long, offset long, size long, first_id long"))
     places = found.mapInArrow(_occurrences, "hash long, doc_id long, start long")
     repeats = places.join(owners, "hash").where(F.col("first_id") < F.col("doc_id"))
-    spans = repeats.groupBy("doc_id").agg(
-        F.collect_list(F.struct((F.col("start") + F.col("offset")).alias("start"), "size")).alias("spans")
+    removed = repeats.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "size").union(
+        copies.select("doc_id", F.lit(0).cast("long"), F.col("n_bytes") - LENGTH + 1)
     )
+    spans = removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     whole = texts.where(F.col("doc_id").isNull()).select(
         "doc_id", "text", F.lit(None).cast("array<struct<start:bigint,size:bigint>>").alias("spans")
     )
