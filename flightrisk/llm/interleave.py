@@ -14,10 +14,14 @@ from __future__ import annotations
 import numpy as np
 
 #: Rows that are merged at a time if they can be; they stay in a processor's cache.
-MERGE_BYTES = 1 << 17
+MERGE_BYTES = 1 << 15
 SHARDS = 3
 #: Bytes that fit in a machine word; the first interleave goes by so many.
 _WORD = 8
+#: Passes after which prefixes are numbered anew; a number and the bytes of so many passes fit in a word.
+_RENUMBER = 4
+#: Passes after which finished strings are put aside; prefixes have just been numbered then.
+_CHECKS = (12, 16, 24, 36)
 
 
 def _follow(step: np.ndarray, times: int) -> np.ndarray:
@@ -77,23 +81,29 @@ def repeated_strings(data: np.ndarray, lengths: np.ndarray, length: int, shards:
     # Shards are runs of whole strings of about the same size.
     targets = np.arange(1, shards) * len(symbols) // shards
     borders = np.unique(np.concatenate([[0], ends[np.searchsorted(ends, targets)], [len(symbols)]]))
-    places, shard = [], []
-    for k, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)):
-        places.append(a + _sorted_suffixes(word[a:b], following[a:b] - a, length))
-        shard.append(np.full(b - a, k, np.uint8))
-    places, shard = np.concatenate(places), np.concatenate(shard)
     before = np.empty(len(symbols), np.uint8)
     before[following] = symbols
+    places, previous = [], []
+    for a, b in zip(borders[:-1], borders[1:], strict=True):
+        places.append(a + _sorted_suffixes(word[a:b], following[a:b] - a, length))
+        # The nth row of a shard with some byte before it leads to the nth of its rows that start with that byte.
+        dealt = np.argsort(before[places[-1]], kind="stable")
+        previous.append(np.empty(b - a, np.int64))
+        previous[-1][dealt] = np.arange(a, b)
+    places, previous = np.concatenate(places), np.concatenate(previous)
     transform = before[places]
     owner = np.repeat(np.arange(len(lengths)), lengths + 1)
     whole = np.repeat(ends, lengths + 1) - 1 - np.arange(len(symbols)) >= length
 
-    # Shards are sorted already, so their first words only need merging.
+    # ``row`` is the interleave: rows of all shards, each shard's in its own order. The shards are sorted
+    # already, so by the first word they only need merging.
     row = np.argsort(word[places], kind="stable")
-    shard, prefix = shard[row], _changes(word[places][row])
+    prefix = _changes(word[places][row])
     out = np.full(len(symbols), -1)
     for known in range(_WORD, length):
-        if known in (length // 2, 3 * length // 4):
+        if known % _RENUMBER == 0:
+            prefix = _changes(prefix)
+        if known in _CHECKS:
             # A string that shares no prefix with others by now repeats nothing, and is done.
             place = places[row]
             shared = np.bincount(prefix)[prefix] > 1
@@ -101,18 +111,12 @@ def repeated_strings(data: np.ndarray, lengths: np.ndarray, length: int, shards:
             open_strings[owner[place[shared & whole[place]]]] = True
             out[place] = len(symbols) + place
             left = open_strings[owner[places]]
-            kept = left[row]
-            row, shard, prefix = (np.cumsum(left) - 1)[row[kept]], shard[kept], prefix[kept]
-            places, transform = places[left], transform[left]
+            kept, number = left[row], np.cumsum(left) - 1
+            row, prefix = number[row[kept]], prefix[kept]
+            places, transform, previous = places[left], transform[left], number[previous[left]]
         symbol = transform[row]
         dealt = np.argsort(symbol, kind="stable")
-        shard, prefix, symbol = shard[dealt], prefix[dealt], symbol[dealt]
-        apart = (prefix[1:] != prefix[:-1]) | (symbol[1:] != symbol[:-1])
-        prefix = np.zeros(len(row), np.int64)
-        np.cumsum(apart, out=prefix[1:])
-        # The rows of each shard keep the order that they have in the shard.
-        row = np.empty(len(shard), np.int64)
-        row[np.concatenate([np.flatnonzero(shard == k) for k in range(len(borders) - 1)])] = np.arange(len(row))
-    out[places[row]] = prefix
+        row, prefix = previous[row[dealt]], (prefix << 8 | symbol)[dealt]
+    out[places[row]] = _changes(prefix)
     out[~whole] = -1
     return out[real]
