@@ -81,17 +81,16 @@ def repeated_strings(data: np.ndarray, lengths: np.ndarray, length: int, shards:
     # Shards are runs of whole strings of about the same size.
     targets = np.arange(1, shards) * len(symbols) // shards
     borders = np.unique(np.concatenate([[0], ends[np.searchsorted(ends, targets)], [len(symbols)]]))
-    before = np.empty(len(symbols), np.uint8)
-    before[following] = symbols
-    places, previous = [], []
-    for a, b in zip(borders[:-1], borders[1:], strict=True):
-        places.append(a + _sorted_suffixes(word[a:b], following[a:b] - a, length))
-        # The nth row of a shard with some byte before it leads to the nth of its rows that start with that byte.
-        dealt = np.argsort(before[places[-1]], kind="stable")
-        previous.append(np.empty(b - a, np.int64))
-        previous[-1][dealt] = np.arange(a, b)
-    places, previous = np.concatenate(places), np.concatenate(previous)
-    transform = before[places]
+    places = np.concatenate(
+        [
+            a + _sorted_suffixes(word[a:b], following[a:b] - a, length)
+            for a, b in zip(borders[:-1], borders[1:], strict=True)
+        ]
+    )
+    # For each row the byte before it, and the row that starts with that byte.
+    before, number = np.empty(len(symbols), np.int64), np.empty(len(symbols), np.int64)
+    before[following] = number[places] = np.arange(len(symbols))
+    transform, previous = symbols[before[places]], number[before[places]]
     owner = np.repeat(np.arange(len(lengths)), lengths + 1)
     whole = np.repeat(ends, lengths + 1) - 1 - np.arange(len(symbols)) >= length
 

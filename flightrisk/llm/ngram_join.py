@@ -8,6 +8,7 @@ reaches a percentage. Every such pair is found, without comparing all pairs:
    many shingles two linked sets can differ in, say ``d``. Each set is split by
    hash into more than ``d`` parts, so two linked sets agree in a whole part.
    Sets that agree in a part go to the same tiles; all others are never compared.
+   Shingles that very many texts have do not count for this.
 3. A tile compares its sets by bitmap first: the bits in which two hashed
    bitmaps differ bound the overlap of the sets from above. Only pairs that pass
    are intersected exactly, and only if they are not connected yet.
@@ -35,6 +36,8 @@ PERCENT = 80
 BAND = 1.5
 #: Shingles in a block of a tile; a tile holds two blocks at most.
 BLOCK_SHINGLES = 1 << 20
+#: Share of all texts from which on a shingle is common.
+COMMON = 0.001
 
 
 def _bands(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
@@ -50,36 +53,75 @@ def _bands(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
     return bands
 
 
-def part_keys(own: np.ndarray, percent: int, bands: list[tuple[int, int, int, int]]) -> np.ndarray:
+def part_keys(
+    own: np.ndarray, percent: int, bands: list[tuple[int, int, int, int]], common: np.ndarray
+) -> np.ndarray:
     """Hashes of the parts of a set by which it can meet sets that link with it.
 
-    Parts with fewer than two shingles tell little and are left out as long as
-    another part must agree too.
+    Shingles in ``common`` are left out of the parts: that cannot make two sets
+    differ in more parts, and texts that only share a common passage do not
+    meet. Parts with fewer than two shingles tell little and are left out too, as
+    long as another part must agree. A set that is mostly made of common
+    shingles has too few parts left, and also meets others by all its shingles.
     """
-    if not len(own):
-        return own
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(own), dtype=np.uint64)])
-    high = own >> np.uint64(32)
-    keys = []
+    at = np.searchsorted(common, own)
+    at[at == len(common)] = 0
+    rare = own[common[at] != own] if len(common) else own
+    keys = [own[:0]]
+
+    def add(used: np.ndarray, parts: int, differ: int, least_sizes: tuple[int, ...], salt: int) -> bool:
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(used), dtype=np.uint64)])
+        edges = (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)
+        cuts = np.searchsorted(used >> np.uint64(32), edges)
+        cuts[-1] = len(used)
+        sizes = np.diff(cuts)
+        for least in least_sizes:
+            enough = (sizes < least).sum() < parts - differ
+            if enough:
+                break
+        kept = np.flatnonzero(sizes >= least)
+        content = sums[cuts[kept + 1]] - sums[cuts[kept]]
+        keys.append(mix(mix(content + np.uint64(parts + salt)) + kept.astype(np.uint64)))
+        return bool(enough)
+
     for smallest, largest, parts, differ in bands:
         # The larger of two linked sets lies in this band, and this set may be either.
         if largest < len(own):
             continue
         if smallest > len(own) * 100 // percent:
             break
-        edges = (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)
-        cuts = np.searchsorted(high, edges)
-        cuts[-1] = len(own)
-        sizes = np.diff(cuts)
-        for least in (2, 1, 0):
-            if (sizes < least).sum() < parts - differ:
-                break
-        used = np.flatnonzero(sizes >= least)
-        content = sums[cuts[used + 1]] - sums[cuts[used]]
-        keys.append(mix(mix(content + np.uint64(parts)) + used.astype(np.uint64)))
+        if not add(rare, parts, differ, (2, 1), 0):
+            add(own, parts, differ, (2, 1, 0), 1 << 40)
     return np.concatenate(keys)
 
 
+def _count_common(words: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for _, d, o in text_blocks(batch.column(0)) for s in shingle_sets(d, o, words)]
+            if sets:
+                found, counts = np.unique(np.concatenate(sets), return_counts=True)
+                # What is common in the whole is as common in one batch at least.
+                often = counts >= max(2, COMMON * len(sets))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "documents"]
+                )
+
+    return count
+
+
+def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of the shingles that more than ``COMMON`` of all texts have, and 16 texts at least.
+
+    There are at most ``1 / COMMON`` times as many as an average text has.
+    """
+    counts = texts.select("text").mapInArrow(_count_common(words), "shingle long, documents long")
+    least = max(16, int(COMMON * texts.count()))
+    common = counts.groupBy("shingle").agg(F.sum("documents").alias("documents")).where(F.col("documents") > least)
+    found = common.select("shingle").toArrow().column("shingle").to_numpy()
+    return np.sort(found.view(np.uint64))
+
+
 def _set_hashes(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Two independent 64-bit hashes of each set."""
     salts = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -101,7 +143,7 @@ def _describe(words: int):
     return describe
 
 
-def _meet(words: int, percent: int):
+def _meet(words: int, percent: int, common):
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = _bands(percent, 1 << 40)
         for batch in batches:
@@ -110,7 +152,9 @@ def _meet(words: int, percent: int):
                 sets = shingle_sets(data, offsets, words)
                 hashes, _ = _set_hashes(sets)
                 for k in np.unique(hashes, return_index=True)[1]:
-                    own = part_keys(sets[k], percent, bands)
+                    if not len(sets[k]):
+                        continue
+                    own = part_keys(sets[k], percent, bands, common.value)
                     keys.append(own)
                     nodes.append(np.full(len(own), hashes[k]))
             if not keys:
@@ -234,7 +278,8 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     distinct = filled.groupBy("hash", "check").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
     )
-    parts = texts.select("text").mapInArrow(_meet(words, percent), "part long, hash long")
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
+    parts = texts.select("text").mapInArrow(_meet(words, percent, common), "part long, hash long")
     own = Window.partitionBy("part").orderBy("hash")
     met = parts.select(F.first("hash").over(own).alias("a"), F.col("hash").alias("b"))
     meetings = connected_components(met.where(F.col("a") != F.col("b")))
