@@ -29,17 +29,6 @@ def label_for(outcome: str) -> Column:
     raise ValueError(f"unknown outcome {outcome!r}; expected one of {OUTCOMES}")
 
 
-def label_for_serving(outcome: str) -> Column:
-    """The observed label of one outcome over serving columns."""
-    if outcome == "delay":
-        return F.col("arrival_delay").cast("int")
-    if outcome == "cancellation":
-        return F.col("cancelled").cast("int")
-    if outcome == "weather":
-        return weather_label("weather_delay", "arrival_delay")
-    raise ValueError(f"unknown outcome {outcome!r}; expected one of {OUTCOMES}")
-
-
 def check_outcome(outcome: str | None) -> str:
     """Resolve an outcome parameter: None means the default; other text must be
     one of the three outcomes exactly, so it can never act as a pattern or a

@@ -13,8 +13,8 @@ with the package shipped through ``--py-files``).
 
 Table updates are partition-scoped: a merge reads and rewrites only the
 flight months (or outcome and month) its new rows touch, using dynamic
-partition overwrite, and the merged rows are checkpointed into the shared
-checkpoint folder first, so the rewrite never reads the files it replaces.
+partition overwrite. It reads the table of all delivered rows, which only
+grows, so the rewrite never reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -26,65 +26,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cleaning, merging, model
+from .operators import cleaning, model
 from .plans import training
 from .session import build_session
 from .sources import raw as raw_source
 from .sources import results as store
+from .sources import stored
+from .sources.stored import merge_into_history, merge_run_into_serving
 from .spec import OUTCOMES
-from .streaming.common import overwrite_partitions
-
-HISTORY_MONTH = "fl_month"
-SCORE_MONTH = "date_month"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
 
 def ingest(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> None:
     """Validate, de-duplicate and type raw history rows; write the cleaned
     table and the rejected rows, each partitioned by delivered file."""
-    overwrite_partitions(cleaning.clean_records(raw), table, ["source_file"])
-    overwrite_partitions(cleaning.rejected_records(raw), quarantine, ["source_file"])
-
-
-def merge_into_history(spark: SparkSession, cleaned: DataFrame, table: str) -> None:
-    """Merge cleaned rows into the merged history table (partitioned by flight
-    month): each flight keeps its most recently delivered record. Only the
-    months the new rows touch are read and rewritten."""
-    new = cleaned.withColumn(HISTORY_MONTH, F.date_format("fl_date", "yyyy-MM"))
-    months = [r[0] for r in new.select(HISTORY_MONTH).distinct().collect()]
-    existing = None
-    if _exists(spark, table):
-        existing = (spark.read.parquet(table)
-                    .where(F.col(HISTORY_MONTH).cast("string").isin(months)).drop(HISTORY_MONTH))
-    merged = merging.merge_history(new.drop(HISTORY_MONTH), existing)
-    merged = merged.withColumn(HISTORY_MONTH, F.date_format("fl_date", "yyyy-MM")).checkpoint()
-    overwrite_partitions(merged, table, [HISTORY_MONTH])
-
-
-def merge_run_into_serving(spark: SparkSession, scores: DataFrame, table: str) -> None:
-    """Merge a scoring run into the serving table (partitioned by outcome and
-    month): per outcome and flight the newest run wins; flights the run did
-    not rescore keep their score."""
-    new = scores.withColumn(SCORE_MONTH, F.date_format("date", "yyyy-MM"))
-    keys = [(r[0], r[1]) for r in new.select("outcome", SCORE_MONTH).distinct().collect()]
-    existing = None
-    if _exists(spark, table) and keys:
-        cond = None
-        for outcome, month in keys:
-            m = F.col(SCORE_MONTH).cast("string")
-            term = (F.col("outcome").cast("string") == outcome) & (m.isNull() if month is None else m == month)
-            cond = term if cond is None else cond | term
-        existing = (spark.read.parquet(table).where(cond)
-                    .withColumn("outcome", F.col("outcome").cast("string")).drop(SCORE_MONTH))
-    merged = merging.latest_scores(new.drop(SCORE_MONTH), existing)
-    merged = merged.withColumn(SCORE_MONTH, F.date_format("date", "yyyy-MM")).checkpoint()
-    overwrite_partitions(merged, table, ["outcome", SCORE_MONTH])
+    stored.ingest(raw, table, quarantine)
 
 
 def predict(spark: SparkSession, history_raw: DataFrame, target_raw: DataFrame, result_root: str,
@@ -93,11 +48,7 @@ def predict(spark: SparkSession, history_raw: DataFrame, target_raw: DataFrame,
     score the cleaned schedule and write each outcome's serving rows to the
     result store, replacing that outcome's previous rows. A rerun after a
     stop replaces partial results instead of adding to them."""
-    cleaned = cleaning.clean_records(history_raw).persist()
-    try:
-        fitted = training.chosen_models(cleaned, outcomes, grid)
-    finally:
-        cleaned.unpersist()
+    fitted = training.chosen_models(cleaning.clean_records(history_raw), outcomes, grid)
     target = cleaning.clean_records(target_raw).persist()
     try:
         for outcome in outcomes:
@@ -168,7 +119,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.job == "ingest":
         ingest(spark, raw_source.scan_history_csv(spark, args.input), args.table, args.quarantine)
     elif args.job == "merge-history":
-        merge_into_history(spark, spark.read.parquet(args.cleaned), args.table)
+        merge_into_history(spark, stored.read_history(spark, args.cleaned), args.table)
     elif args.job == "predict":
         tables = args.tables.rstrip("/")
         predict(spark, raw_source.read_table(spark, tables, "ontime_history"),

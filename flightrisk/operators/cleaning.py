@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.text import (date_from_parts, is_flight_number, parse_date_prefix,
                               text_to_int, text_to_long)
 from ..spec import CLEAN_COLUMNS, INT_COLUMNS
-from .joins import broadcast_if_small
 
 TEXT_COLUMNS = ("op_unique_carrier", "op_carrier_fl_num", "origin", "dest")
 
@@ -58,25 +57,18 @@ def is_valid_row(fl_date: str = "fl_date", flight_num: str = "op_carrier_fl_num"
     return parse_date_prefix(fl_date).isNotNull() & is_flight_number(flight_num)
 
 
-PARSED_DATE = "_fl_date"
-
-
 def typed(df: DataFrame) -> DataFrame:
-    """Raw text rows in the cleaned layout: ints, a parsed date, text kept as is.
-
-    A date already parsed into ``_fl_date`` is reused.
-    """
-    date = F.col(PARSED_DATE) if PARSED_DATE in df.columns else parse_date_prefix("fl_date")
+    """Raw text rows in the cleaned layout: ints, a parsed date, text kept as is."""
     return df.select(
         "source_file", "loaded_at",
         *[text_to_int(c).alias(c) for c in ("year", "month", "day_of_month", "day_of_week")],
-        date.alias("fl_date"),
+        parse_date_prefix("fl_date").alias("fl_date"),
         *TEXT_COLUMNS,
         *[text_to_int(c).alias(c) for c in ("weather_delay", "arr_del15", "cancelled")],
     )
 
 
-def clean_records(raw: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
+def clean_records(raw: DataFrame) -> DataFrame:
     """Validated, de-duplicated and typed rows of a raw history or schedule table.
 
     Exact repeats are removed on the raw text before typing, so two rows
@@ -85,24 +77,16 @@ def clean_records(raw: DataFrame, cluster_by: Sequence[str] | None = None) -> Da
     on the map side: however many copies of a chunk were delivered, each
     task ships one copy, so a heavily repeated row never overloads the
     reducer that owns it.
-
-    ``cluster_by`` instead hash-partitions the rows by those (typed) columns
-    before de-duplicating, so a following per-key step reuses the
-    partitioning and one shuffle is saved; it gives up the map-side
-    collapse of copies, so use it only for inputs known to carry few
-    repeats of any one row.
     """
     valid = raw.where(is_valid_row())
-    if cluster_by:
-        # Cluster by the typed key: the parsed date is carried as a column
-        # (a function of the raw text, so it does not change what counts as
-        # a repeat) and becomes fl_date, which keeps the partitioning.
-        valid = valid.withColumn(PARSED_DATE, parse_date_prefix("fl_date"))
-        keys = [PARSED_DATE if c == "fl_date" else c for c in cluster_by]
-        valid = valid.repartition(*[F.col(c) for c in keys])
     return typed(valid.distinct()).select(*CLEAN_COLUMNS)
 
 
+def valid_records(raw: DataFrame) -> DataFrame:
+    """Like ``clean_records`` with exact repeats kept, for steps that keep one row per key anyway."""
+    return typed(raw.where(is_valid_row())).select(*CLEAN_COLUMNS)
+
+
 def rejected_records(raw: DataFrame) -> DataFrame:
     """Every raw row that fails validation, repeats included, with its reason."""
     reason = reject_reason()
@@ -162,7 +146,7 @@ def clean_compact(raw: DataFrame, airports: DataFrame) -> DataFrame:
         text_to_long("dest_airport_id").alias("dest_airport_id"),
         *[text_to_int(c).alias(c) for c in ("weather_delay", "arr_del15")],
     ).withColumn("fl_date", date_from_parts("year", "month", "day_of_month"))
-    codes = broadcast_if_small(airports.select("airport_id", "code"))
+    codes = airports.select("airport_id", "code")
     o = codes.select(F.col("airport_id").alias("_oid"), F.col("code").alias("origin"))
     d = codes.select(F.col("airport_id").alias("_did"), F.col("code").alias("dest"))
     joined = (typed_rows

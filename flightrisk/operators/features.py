@@ -124,13 +124,10 @@ def hash_features(df: DataFrame, spec: FeatureSpec = FLIGHT_FEATURES, output: st
     return hasher(spec, output).transform(df)
 
 
-_VECTOR_FIELDS = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
 def vector_parts(vector: str) -> tuple[Column, Column]:
     """Slot indices (ascending) and values of an MLlib vector column, read on the
     JVM from the vector's stored form; dense vectors list every slot."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), f"struct<v:{_VECTOR_FIELDS}>")["v"]
+    parsed = F.unwrap_udt(vector)
     size = parsed["size"]
     indices = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(
         F.sequence(F.lit(0), size - 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from ..functions.labels import weather_label
 from ..functions.text import date_from_parts as date_from_parts_expr
 from ..functions.text import normalise_code, parse_date_prefix, text_to_int
 from ..operators import cleaning, merging
+from ..session import shared_dir
+from ..sources import stored
 from ..sources.raw import read_table
 from ..spec import INT_COLUMNS
 
@@ -27,15 +30,17 @@ def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Two shuffles, each reduced on the map side: the de-duplication collapses
-    # repeated copies per task, and the newest-delivery filter keeps one row
-    # per flight per task before the flight-keyed shuffle.
-    return merging.merge_history(cleaned_history(spark, data_dir))
+    # One shuffle: the newest-delivery filter keeps one row per flight and task
+    # before it, which also removes exact repeats.
+    return merging.merge_history(cleaning.valid_records(raw_history(spark, data_dir)))
 
 
-def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, de-duplicated, typed history rows (rejected rows absent)."""
-    return cleaned_history(spark, data_dir)
+def ingest_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the cleaned history table and the quarantine table of rejected rows
+    under ``root``, and read the cleaned table back."""
+    root = root or f"{shared_dir(spark)}/history-{uuid.uuid4().hex}"
+    stored.ingest(raw_history(spark, data_dir), f"{root}/history", f"{root}/quarantine")
+    return stored.read_history(spark, f"{root}/history")
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +81,18 @@ def load_compact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "airports"))
 
 
-def upsert_history_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History merged by flight key; each flight keeps its newest delivery."""
-    return merged_history(spark, data_dir)
+def upsert_history_redeliveries(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the history into a stored table by flight key, where each flight
+    keeps its newest delivery, and read it back."""
+    table = table or f"{shared_dir(spark)}/merged-{uuid.uuid4().hex}"
+    stored.merge_into_history(spark, cleaning.valid_records(raw_history(spark, data_dir)), table)
+    return stored.read_merged_history(spark, table)
 
 
 def history_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The merged history as it stood at ``as_of``, for reproducible retraining."""
     raw = raw_history(spark, data_dir).where(F.col("loaded_at") <= F.lit(as_of))
-    return merging.merge_history(cleaning.clean_records(raw))
+    return merging.merge_history(cleaning.valid_records(raw))
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

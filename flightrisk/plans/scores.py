@@ -12,9 +12,10 @@ from ..functions.labels import resolve_outcome_choice as resolve_choice_expr
 from ..functions.labels import label_for
 from ..functions.metrics import binned_auc, classification_report
 from ..functions.text import normalise_code, normalise_flight_number
-from ..operators import cleaning, lookup, merging
+from ..operators import cleaning, features, lookup, merging
 from ..session import shared_dir
 from ..sources import results as store
+from ..sources import stored
 from ..sources.raw import read_table
 from ..spec import ITINERARY, OUTCOMES
 
@@ -48,9 +49,12 @@ def busiest_itinerary(results: DataFrame) -> tuple:
     return tuple(row[c] for c in ITINERARY) if row else (None, None, None, None)
 
 
-def latest_risk_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each outcome and scheduled flight, the score of the newest run."""
-    return latest(spark, data_dir)
+def latest_risk_per_flight(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the published runs into the serving table, where each outcome and
+    scheduled flight keeps the score of its newest run, and read it back."""
+    table = table or f"{shared_dir(spark)}/serving-{uuid.uuid4().hex}"
+    stored.merge_run_into_serving(spark, published(spark, data_dir), table)
+    return stored.read_serving(spark, table)
 
 
 def select_outcome(spark: SparkSession, data_dir: str, outcome: str = EXAMPLE_OUTCOME) -> DataFrame:
@@ -112,9 +116,7 @@ def resolve_outcome_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that get no risk cells, with the first reason that applies."""
-    req = requests(spark, data_dir)
-    answers = lookup.plan_trips(req, published(spark, data_dir))
-    return lookup.unanswered(req, answers)
+    return lookup.unanswered(requests(spark, data_dir), lookup.risk_cells(published(spark, data_dir)))
 
 
 def top_requested_itineraries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -217,6 +219,66 @@ def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 10000) -> Dat
     return out.where(F.col("auc").isNotNull()).select("outcome", "rows", F.col("auc").alias("auc_approx"))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome and score decile: how often the event happened on flights later flown.
+
+    Scores are reduced to their distinct values first. The values are ranged
+    over the tasks and counted there, and only the tasks' totals are summed up
+    across them, so no task sorts all scores of an outcome.
+    """
+    scores = latest(spark, data_dir).where(F.col("probability").isNotNull())
+    target = cleaning.clean_records(read_table(spark, data_dir, "target_flights"))
+    value = ["outcome", "probability"]
+    seen = scored_pairs(scores, target).groupBy(*value).agg(
+        F.count(F.lit(1)).alias("observed"), F.count_if(F.col("label") == 1).alias("events"))
+    cells = scores.groupBy(*value).agg(F.count(F.lit(1)).alias("flights")).join(seen, value, "left")
+    # Written once, so that both reads below see the same ranges.
+    cells = cells.repartitionByRange(*value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = cells.groupBy("outcome", "_part").agg(F.sum("flights").alias("_n"))
+    order = Window.partitionBy("outcome").orderBy("_part")
+    parts = parts.select("outcome", "_part", (F.sum("_n").over(order) - F.col("_n")).alias("_before"),
+                         F.sum("_n").over(Window.partitionBy("outcome")).alias("_total"))
+    within = Window.partitionBy("outcome", "_part").orderBy("probability")
+    below = F.col("_before") + F.sum("flights").over(within) - F.col("flights")
+    ranked = cells.join(parts, ["outcome", "_part"]).withColumn(
+        "decile", (1 + F.floor(10 * below / F.col("_total"))).cast("int"))
+    return ranked.groupBy("outcome", "decile").agg(
+        F.sum("flights").alias("flights"), F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+        (F.sum(F.col("probability") * F.col("flights")) / F.sum("flights")).alias("mean_probability"),
+        F.coalesce(F.sum("observed"), F.lit(0)).alias("observed"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+        F.try_divide(F.sum("events"), F.sum("observed")).alias("event_rate"))
+
+
+def expected_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event rate to expect behind each newest score.
+
+    Models are trained with both classes weighted equally, so a score of one half
+    means the outcome's usual rate. This undoes the weighting.
+    """
+    counts = features.class_counts(cleaning.clean_records(read_table(spark, data_dir, "ontime_history")))
+    base = counts.select("outcome", F.try_divide("positives", "rows").alias("base_rate"))
+    p, b = F.col("probability"), F.col("base_rate")
+    return latest(spark, data_dir).join(base, "outcome", "left").select(
+        "outcome", "date", "carrier", "flight_num", "origin_airport", "destination_airport", "probability",
+        "base_rate", F.try_divide(p * b, p * b + (1 - p) * (1 - b)).alias("expected_rate"))
+
+
+def safest_flights_per_request(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """For every lookup request, the ``n`` flights with the lowest newest score on
+    the same route within the same dates, whatever the carrier."""
+    r = lookup.parsed_requests(requests(spark, data_dir)).alias("r")
+    c = latest(spark, data_dir).where(F.col("date").isNotNull() & F.col("probability").isNotNull()).alias("c")
+    cond = [F.col(f"r.{k}") == F.col(f"c.{k}") for k in ("outcome", "origin_airport", "destination_airport")]
+    cond.append(lookup.date_range(F.col("c.date"), F.col("r.start"), F.col("r.end")))
+    best = Window.partitionBy("request_id").orderBy(
+        "probability", "date", F.asc_nulls_last("carrier"), F.asc_nulls_last("flight_num"))
+    found = r.join(c, cond).select("r.request_id", "c.date", "c.carrier", "c.flight_num", "c.probability")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.select("request_id", "rank", "date", "carrier", "flight_num", "probability")
+
+
 def publish_results(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the newest scores to a fresh store partitioned by outcome, replace
     the 'delay' outcome a second time, and read the whole store back."""

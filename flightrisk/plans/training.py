@@ -3,10 +3,10 @@ model choice and scoring of the 2020 schedule."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
@@ -15,9 +15,11 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 from ..functions.labels import check_outcome
 from ..functions.metrics import grouped_auc, weighted_accuracy
 from ..operators import cleaning, features, model
+from ..session import shared_dir
+from ..sources import results as store
 from ..sources.raw import read_table
-from ..spec import (COMPACT_FEATURES, FLIGHT_FEATURES, FLIGHT_KEY, OUTCOMES, FeatureSpec,
-                    GridPoint, default_grid)
+from ..spec import (COMPACT_FEATURES, FLIGHT_FEATURES, FLIGHT_KEY, OUTCOMES, SERVING_COLUMNS,
+                    FeatureSpec, GridPoint, default_grid)
 from . import history
 
 QUALITY_SCHEMA = StructType([
@@ -69,11 +71,6 @@ def labelled_history(spark: SparkSession, data_dir: str, outcome: str = "weather
     return features.with_label(history.cleaned_history(spark, data_dir), outcome)
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The cleaned input is reused by every outcome, so it is kept once.
-    return history.cleaned_history(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def fit_quality(spark: SparkSession, cleaned: DataFrame, outcomes: Sequence[str],
                 spec: FeatureSpec = FLIGHT_FEATURES, key=FLIGHT_KEY) -> DataFrame:
     """Per outcome: train and test rows and the baseline's test AUC.
@@ -101,28 +98,21 @@ def fit_quality(spark: SparkSession, cleaned: DataFrame, outcomes: Sequence[str]
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outcome: the class-weighted baseline's train and test rows and test AUC."""
-    cleaned = _cleaned(spark, data_dir)
-    try:
-        return fit_quality(spark, cleaned, OUTCOMES)
-    finally:
-        cleaned.unpersist()
+    return fit_quality(spark, history.cleaned_history(spark, data_dir), OUTCOMES)
 
 
 def fit_classifier_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline on the narrower layout: airports by id, no flight number,
     split by row."""
-    compact = history.load_compact_layout(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    compact = history.load_compact_layout(spark, data_dir)
     row_key = features.row_key_column(compact.columns)
-    try:
-        return fit_quality(spark, compact, ("delay", "weather"), COMPACT_FEATURES, row_key)
-    finally:
-        compact.unpersist()
+    return fit_quality(spark, compact, ("delay", "weather"), COMPACT_FEATURES, row_key)
 
 
 def tune_classifier(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint] | None = None) -> DataFrame:
     """Per outcome and grid point: mean three-fold validation AUC and the best point."""
     grid = default_grid() if grid is None else grid
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = history.cleaned_history(spark, data_dir)
     prepared = model.prepare(cleaned, OUTCOMES)
     rows = []
     try:
@@ -131,7 +121,6 @@ def tune_classifier(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint
             rows += model.tuning_rows(outcome, result)
     finally:
         prepared.release()
-        cleaned.unpersist()
     return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
@@ -151,16 +140,38 @@ def choose(ts: model.TrainingSet, grid: Sequence[GridPoint]):
 def choose_model(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint] | None = None) -> DataFrame:
     """Per outcome: baseline and tuned AUC on both sides, and the model chosen."""
     grid = default_grid() if grid is None else grid
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = history.cleaned_history(spark, data_dir)
     prepared = model.prepare(cleaned, OUTCOMES)
     try:
         rows = [choose(prepared.training_set(o), grid)[0] for o in OUTCOMES]
     finally:
         prepared.release()
-        cleaned.unpersist()
     return spark.createDataFrame(rows, CHOICE_SCHEMA)
 
 
+def holdout_auc_by_month(spark: SparkSession, data_dir: str,
+                         grid: Sequence[GridPoint] | None = None) -> DataFrame:
+    """Per outcome and calendar month: how well the chosen model ranks held-out
+    flights of that month, to see in which season it ranks worse."""
+    grid = default_grid() if grid is None else grid
+    cleaned = history.cleaned_history(spark, data_dir).withColumn("fl_month", F.month("fl_date"))
+    prepared = model.prepare(cleaned, OUTCOMES, extra=("fl_month",))
+    scored = None
+    try:
+        for outcome in OUTCOMES:
+            ts = prepared.training_set(outcome)
+            part = model.score(choose(ts, grid)[1], ts.test).select(
+                F.lit(outcome).alias("outcome"), F.col("fl_month").alias("month"),
+                model.positive_probability().alias("score"), "label")
+            scored = part if scored is None else scored.unionByName(part)
+        report = grouped_auc(scored, ["outcome", "month"], "score", "label")
+        rows = report.select("outcome", "month", F.col("rows").alias("test_rows"), "positives", "auc").collect()
+    finally:
+        prepared.release()
+    return spark.createDataFrame(
+        rows, "outcome string, month int, test_rows long, positives long, auc double")
+
+
 def chosen_models(cleaned: DataFrame, outcomes: Sequence[str],
                   grid: Sequence[GridPoint] | None = None) -> dict:
     """The chosen model of each outcome as a pipeline that scores cleaned rows."""
@@ -176,32 +187,29 @@ def chosen_models(cleaned: DataFrame, outcomes: Sequence[str],
         prepared.release()
 
 
-def predict_risk(spark: SparkSession, data_dir: str, outcome: str = "delay") -> DataFrame:
-    """Every 2020 schedule row scored for one outcome, in the serving layout."""
-    outcome = check_outcome(outcome)
-    cleaned = _cleaned(spark, data_dir)
-    try:
-        fitted = chosen_models(cleaned, [outcome])[outcome]
-    finally:
-        cleaned.unpersist()
+def _predict(spark: SparkSession, data_dir: str, outcomes: Sequence[str], grid, root: str | None) -> DataFrame:
+    root = root or f"{shared_dir(spark)}/results-{uuid.uuid4().hex}"
+    fitted = chosen_models(history.cleaned_history(spark, data_dir), outcomes, grid)
     target = cleaning.clean_records(read_table(spark, data_dir, "target_flights"))
-    return model.serving_rows(fitted.transform(target))
+    for outcome in outcomes:
+        rows = model.serving_rows(fitted[outcome].transform(target))
+        store.write_results(rows.withColumn("outcome", F.lit(outcome)), root)
+    return store.read_results(spark, root)
 
 
-def predict_all_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serving rows for all three outcomes over one cleaned input."""
-    cleaned = _cleaned(spark, data_dir)
-    try:
-        fitted = chosen_models(cleaned, OUTCOMES)
-    finally:
-        cleaned.unpersist()
-    target = cleaning.clean_records(read_table(spark, data_dir, "target_flights"))
-    out = None
-    for outcome in OUTCOMES:
-        rows = model.serving_rows(fitted[outcome].transform(target)).select(
-            F.lit(outcome).alias("outcome"), "*")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+def predict_risk(spark: SparkSession, data_dir: str, outcome: str = "delay",
+                 grid: Sequence[GridPoint] | None = None, root: str | None = None) -> DataFrame:
+    """Score every 2020 schedule row for one outcome, replace that outcome's rows
+    in the result store under ``root`` and read them back in the serving layout."""
+    outcome = check_outcome(outcome)
+    return store.select_outcome(_predict(spark, data_dir, [outcome], grid, root), outcome).select(*SERVING_COLUMNS)
+
+
+def predict_all_outcomes(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint] | None = None,
+                         root: str | None = None) -> DataFrame:
+    """Score the schedule for all three outcomes over one cleaned input, store
+    each outcome's rows under ``root`` and read the store back."""
+    return _predict(spark, data_dir, OUTCOMES, grid, root).select("outcome", *SERVING_COLUMNS)
 
 
 ACCURACY_SCHEMA = StructType([
@@ -217,7 +225,7 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     classes matter equally; it is the accuracy a weighted model reports for
     its own training rows.
     """
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = history.cleaned_history(spark, data_dir)
     prepared = model.prepare(cleaned, OUTCOMES)
     rows = []
     try:
@@ -229,7 +237,6 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((outcome, ts.train_rows, acc["a"], acc["w"]))
     finally:
         prepared.release()
-        cleaned.unpersist()
     return spark.createDataFrame(rows, ACCURACY_SCHEMA)
 
 
@@ -241,7 +248,7 @@ def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     flight number, month, day and weekday value of the training rows with
     the baseline's coefficient for it (positive raises the risk) and the
     number of training rows carrying it."""
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = history.cleaned_history(spark, data_dir)
     prepared = model.prepare(cleaned, OUTCOMES)
     out = None
     try:
@@ -255,4 +262,3 @@ def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         return out.checkpoint(eager=True)
     finally:
         prepared.release()
-        cleaned.unpersist()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightrisk import jobs
 from flightrisk.operators import cleaning, merging
+from flightrisk.sources import stored
 from flightrisk.sources.raw import read_table
 from flightrisk.spec import CLEAN_COLUMNS
 
@@ -42,9 +43,9 @@ def test_ingest_job_writes_table_and_quarantine(spark, data_root, scratch):
     table, quarantine = f"{scratch}/history", f"{scratch}/quarantine"
     jobs.ingest(spark, raw, table, quarantine)
     jobs.ingest(spark, raw, table, quarantine)
-    got = spark.read.parquet(table).select(*CLEAN_COLUMNS)
+    got = stored.read_history(spark, table)
     assert as_bag(got.collect()) == as_bag(cleaning.clean_records(raw).collect())
-    assert spark.read.parquet(quarantine).count() == cleaning.rejected_records(raw).count()
+    assert stored.read_quarantine(spark, quarantine).count() == cleaning.rejected_records(raw).count()
 
 
 def test_command_line_ingest(spark, scratch):
@@ -59,8 +60,8 @@ def test_command_line_ingest(spark, scratch):
     write(f"{scratch}/full", "ontime_2019_07.csv", "\n".join(full) + "\n")
     jobs.main(["ingest", "--input", f"{scratch}/full", "--table", f"{scratch}/table",
                "--quarantine", f"{scratch}/bad"])
-    assert spark.read.parquet(f"{scratch}/table").count() == 7
-    assert spark.read.parquet(f"{scratch}/bad").count() == 1
+    assert stored.read_history(spark, f"{scratch}/table").count() == 7
+    assert stored.read_quarantine(spark, f"{scratch}/bad").count() == 1
 
 
 def test_command_line_stream_ingest(spark, scratch):
@@ -71,7 +72,7 @@ def test_command_line_stream_ingest(spark, scratch):
             "--checkpoint", f"{scratch}/ckpt"]
     jobs.main(args)
     jobs.main(args)  # a second run finds nothing new
-    got = spark.read.parquet(f"{scratch}/out/history").select(*CLEAN_COLUMNS)
+    got = stored.read_history(spark, f"{scratch}/out/history")
     assert as_bag(got.collect()) == as_bag(cleaning.clean_records(one_file).collect())
 
 

@@ -37,10 +37,16 @@ def test_outcome_reads_prune_the_store(spark, data_root, scratch):
 
 
 def test_newest_wins_limits_rows_before_the_shuffle(spark, data_root):
-    plan = plan_of(history.upsert_history_redeliveries(spark, os.path.join(data_root, "sf0.001")))
+    plan = plan_of(history.merged_history(spark, os.path.join(data_root, "sf0.001")))
     exchange = plan.index("Exchange hashpartitioning(fl_date")
-    assert "WindowGroupLimit" in plan[exchange:]          # partial limit below the exchange
-    assert "HashAggregate" in plan[plan.rindex("Exchange"):]  # partial de-duplication before the first
+    assert "WindowGroupLimit" in plan[exchange:]  # partial limit below the exchange
+    assert plan.count("Exchange") == 1
+
+
+def test_vectors_and_unanswered_requests_take_the_short_way(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert "json" not in plan_of(training.hash_features(spark, data_dir))
+    assert "LeftAnti" in plan_of(scores.unanswered_requests(spark, data_dir))
 
 
 def test_history_scan_reads_only_needed_columns(spark, data_root):
@@ -51,7 +57,7 @@ def test_history_scan_reads_only_needed_columns(spark, data_root):
 
 
 @pytest.mark.parametrize("query", [
-    history.ingest_history, history.label_rates_by_carrier_month, scores.plan_trips_batch,
+    history.cleaned_history, history.label_rates_by_carrier_month, scores.plan_trips_batch,
     scores.evaluate_published_risk, training.hash_features, training.class_counts,
 ])
 def test_no_python_in_plans(spark, data_root, query):
