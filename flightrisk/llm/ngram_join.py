@@ -34,7 +34,7 @@ WORDS = 5
 PERCENT = 80
 #: Ratio of the largest to the smallest set size in a band.
 BAND = 1.5
-#: Shingles in a block of a tile; a tile holds two blocks at most.
+#: Shingles in a block of a tile, about; a tile holds two blocks at most.
 BLOCK_SHINGLES = 1 << 20
 #: Share of all texts from which on a shingle is common.
 COMMON = 0.001
@@ -240,12 +240,21 @@ def _compare(words: int, percent: int):
 def _tiles(candidates: DataFrame, percent: int) -> DataFrame:
     """(doc_id, block, i, j, meeting): each document's tiles.
 
-    The documents of one meeting are cut, by size, into blocks of a bounded
-    number of shingles. Blocks whose sizes allow links share a tile.
+    A small meeting is one block. The documents of a large one fall into classes
+    by size, and the hash of the doc_id deals each class into blocks of about
+    ``BLOCK_SHINGLES``. So a meeting may hold any share of the documents: it is only
+    summed, never sorted. Blocks whose sizes allow links share a tile.
     """
-    by_size = Window.partitionBy("meeting").orderBy("n_shingles", "doc_id")
-    blocks = candidates.withColumn(
-        "block", F.floor(F.sum("n_shingles").over(by_size.rowsBetween(Window.unboundedPreceding, 0)) / BLOCK_SHINGLES)
+    classed = candidates.withColumn("size_class", F.floor(F.log2("n_shingles")))
+    sums = classed.groupBy("meeting", "size_class").agg(F.sum("n_shingles").alias("shingles"))
+    # At most 64 classes a meeting.
+    whole = F.sum("shingles").over(Window.partitionBy("meeting"))
+    large = sums.withColumn("whole", whole).where(F.col("whole") > BLOCK_SHINGLES).select(
+        "meeting", "size_class", F.ceil(F.col("shingles") / BLOCK_SHINGLES).alias("dealt")
+    )
+    dealt_block = F.shiftleft("size_class", 40) + F.pmod(F.xxhash64("doc_id"), "dealt")
+    blocks = classed.join(large, ["meeting", "size_class"], "left").select(
+        "doc_id", "n_shingles", "meeting", F.coalesce(dealt_block, F.lit(0)).alias("block")
     )
     ranges = blocks.groupBy("meeting", "block").agg(
         F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")

@@ -55,8 +55,11 @@ def documents(spark, texts):
     return spark.createDataFrame([(i * 3, t, "x", "y", 1) for i, t in enumerate(texts)], DOCS).repartition(5)
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 50)])
-def test_linked_groups_equal_brute_force(documents, texts, size, percent):
+@pytest.mark.parametrize(
+    ("size", "percent", "block"), [(3, 90, 1 << 20), (5, 80, 1 << 20), (5, 80, 100), (2, 50, 300)]
+)
+def test_linked_groups_equal_brute_force(documents, texts, size, percent, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
     for i, text in enumerate(texts):
