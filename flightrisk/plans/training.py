@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,6 +173,69 @@ def holdout_auc_by_month(spark: SparkSession, data_dir: str,
         rows, "outcome string, month int, test_rows long, positives long, auc double")
 
 
+BACKTEST_SCHEMA = StructType([
+    StructField("outcome", StringType()), StructField("test_year", IntegerType()),
+    StructField("train_rows", LongType()), StructField("test_rows", LongType()),
+    StructField("positives", LongType()), StructField("auc", DoubleType()),
+])
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome and year: how well the baseline trained on all earlier years
+    ranks that year's flights, as it is used when next year's schedule is scored."""
+    return backtest(spark, history.cleaned_history(spark, data_dir), OUTCOMES)
+
+
+def backtest(spark: SparkSession, cleaned: DataFrame, outcomes: Sequence[str],
+             spec: FeatureSpec = FLIGHT_FEATURES) -> DataFrame:
+    """One row per outcome and flight year but the first: labelled rows of the
+    earlier years and of the year, the year's positives, and the AUC there of the
+    baseline fitted to the earlier years.
+
+    Class weights come from the earlier years too. ``auc`` is null when either
+    side lacks one of the two classes. Only counts per year, models and
+    the report itself reach the driver.
+    """
+    dated = cleaned.withColumn("fl_year", F.year("fl_date")).where(F.col("fl_year").isNotNull())
+    hashed, _ = model.hashed_rows(dated, outcomes, spec, ("fl_year",))
+    try:
+        labels = {o: F.col(f"_label_{o}") for o in outcomes}
+        per_year = hashed.groupBy("fl_year").agg(
+            *[F.count_if(y.isin(0, 1)).alias(f"{o}__rows") for o, y in labels.items()],
+            *[F.count_if(y == 1).alias(f"{o}__pos") for o, y in labels.items()]).orderBy("fl_year").collect()
+        partitions = model.partitions_for(hashed)
+
+        sides = {}
+        for o in outcomes:
+            train_rows = train_pos = 0
+            for earlier, year in zip(per_year, per_year[1:]):
+                train_rows, train_pos = train_rows + earlier[f"{o}__rows"], train_pos + earlier[f"{o}__pos"]
+                sides[o, year["fl_year"]] = (train_rows, train_pos, year[f"{o}__rows"], year[f"{o}__pos"])
+
+        def scored(side: tuple[str, int]) -> DataFrame:
+            outcome, year = side
+            train_rows, train_pos, _, _ = sides[side]
+            rows = hashed.where(labels[outcome].isin(0, 1)).withColumn("label", labels[outcome])
+            train = (rows.where(F.col("fl_year") < year).coalesce(partitions)
+                     .withColumn("weight", features.weight_column(1.0 - train_pos / train_rows)))
+            fitted = model.logistic().fit(train)
+            return model.score(fitted, rows.where(F.col("fl_year") == year)).select(
+                F.lit(outcome).alias("outcome"), "fl_year", model.positive_probability().alias("score"), "label")
+
+        rankable = [s for s, (n, pos, m, hits) in sides.items() if 0 < pos < n and 0 < hits < m]
+        aucs = {}
+        if rankable:
+            # Each fit keeps blocks of its training rows, so only a few run at once.
+            with ThreadPoolExecutor(max_workers=len(outcomes)) as pool:
+                parts = reduce(DataFrame.unionByName, pool.map(scored, rankable))
+            aucs = {(r["outcome"], r["fl_year"]): r["auc"]
+                    for r in grouped_auc(parts, ["outcome", "fl_year"], "score", "label").collect()}
+    finally:
+        hashed.unpersist()
+    rows = [(o, year, n, m, hits, aucs.get((o, year))) for (o, year), (n, _, m, hits) in sides.items()]
+    return spark.createDataFrame(rows, BACKTEST_SCHEMA)
+
+
 def chosen_models(cleaned: DataFrame, outcomes: Sequence[str],
                   grid: Sequence[GridPoint] | None = None) -> dict:
     """The chosen model of each outcome as a pipeline that scores cleaned rows."""
