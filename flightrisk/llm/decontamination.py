@@ -1,12 +1,13 @@
 """Finds benchmark passages in documents, edited ones included.
 
-Benchmark items are cut into overlapping passages. A region of a document
+Every run of 80 bytes of a benchmark item is a passage. A region of a document
 that matches a passage within ``k`` edits shares a known least number of
 q-grams (runs of q bytes) with it: each edit destroys q of them at most.
 Shared q-grams of one match lie on neighbouring diagonals (position in the
-document less position in the passage), so they are counted in overlapping
-bands of diagonals. Regions that reach the least number are aligned with the
-passage inside their band, and only those within the edit budget count.
+document less position in the item), so they are looked for in overlapping
+bands of diagonals. Stretches of items with enough of them close together are
+aligned with the document inside their band, all their passages in one go, and
+only passages within the edit budget count.
 
 Texts are compared in lower case, with every run of signs and white space as
 one space.
@@ -28,6 +29,9 @@ from flightrisk.llm.text_arrays import mix, text_blocks
 Q = 12
 PASSAGE = 80
 EDITS = 4
+#: Neighbouring diagonals that are searched together. A match spreads over EDITS + 1 of them
+#: at most, which one of two overlapping bands holds.
+BAND = 2 * (EDITS + 1)
 #: Benchmark text that is searched for at a time; more text takes more passes over the documents.
 BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
@@ -61,108 +65,143 @@ def qgrams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """Passages of benchmark items and the q-grams that they hold."""
+    """Benchmark items, the q-grams that they hold, and the stretches in which they are aligned."""
 
     items: np.ndarray
-    passages: np.ndarray  # one row of bytes each, padded with zeros
-    lengths: np.ndarray
+    data: np.ndarray  # comparable bytes of all items, end to end
+    offsets: np.ndarray
+    owners: np.ndarray  # item of each byte
     grams: np.ndarray  # distinct q-grams, ascending
     starts: np.ndarray  # where each q-gram's places begin
-    owners: np.ndarray  # passage of each place
-    places: np.ndarray  # offset in the passage of each place
+    places: np.ndarray  # offset in ``data`` of each place
     maybe: np.ndarray  # whether any q-gram has these leading bits
+    stretches: np.ndarray  # number of each item's first stretch
 
     @classmethod
     def build(cls, items: list[int], texts: list[str | None]) -> PassageIndex:
-        cuts, owners = [], []
+        kept, owners = [np.empty(0, np.uint8)], []
         for item, text in zip(items, texts, strict=True):
             raw = np.frombuffer((text or "").encode(), np.uint8)
             data = plain(raw, np.array([0, len(raw)]))[0]
             data = data[: len(data) - (len(data) > 0 and data[-1] == 32)]
-            last = max(len(data) - PASSAGE, 0)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                if len(data) >= Q:
-                    cuts.append(data[start : start + PASSAGE])
-                    owners.append(item)
-        passages = np.zeros((len(cuts), PASSAGE), np.uint8)
-        for row, cut in zip(passages, cuts, strict=True):
-            row[: len(cut)] = cut
-        grams = [qgrams(cut) for cut in cuts]
-        every = np.concatenate([*grams, np.empty(0, np.uint64)])
-        order = np.argsort(every, kind="stable")
-        distinct, starts = np.unique(every[order], return_index=True)
+            if len(data) >= Q:
+                kept.append(data)
+                owners.append(item)
+        lengths = np.array([len(k) for k in kept], np.int64)
+        offsets = np.cumsum(lengths)
+        lengths, data = lengths[1:], np.concatenate(kept)
+        owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        every = qgrams(data)
+        places = np.flatnonzero(owner[: len(every)] == owner[len(data) - len(every) :])
+        places = places[np.argsort(every[places], kind="stable")]
+        distinct, starts = np.unique(every[places], return_index=True)
         maybe = np.zeros(1 << _FILTER_BITS, bool)
         maybe[distinct >> np.uint64(64 - _FILTER_BITS)] = True
+        passages = np.maximum(lengths - PASSAGE, 0) + 1
         return cls(
             np.array(owners, np.int64),
-            passages,
-            np.array([len(c) for c in cuts], np.int64),
+            data,
+            offsets,
+            owner,
             distinct,
-            np.append(starts, len(every)),
-            np.repeat(np.arange(len(cuts)), [len(g) for g in grams])[order],
-            np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, int)])[order].astype(np.int64),
+            np.append(starts, len(places)),
+            places,
             maybe,
+            np.concatenate([[0], np.cumsum(-(-passages // PASSAGE))]),
         )
 
+    def lengths(self) -> np.ndarray:
+        """Bytes in a passage of each item."""
+        return np.minimum(np.diff(self.offsets), PASSAGE)
+
     def budgets(self) -> np.ndarray:
-        """Edits allowed in each passage: in proportion to its length."""
-        return self.lengths * EDITS // PASSAGE
+        """Edits allowed in a passage of each item: in proportion to its length."""
+        return self.lengths() * EDITS // PASSAGE
 
     def regions(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, passage, first diagonal) of the bands that share enough q-grams for a match."""
+        """(text, stretch, first diagonal) of the bands that share enough q-grams for a match.
+
+        A stretch holds the passages that start in the same ``PASSAGE`` bytes of an item.
+        """
         grams = qgrams(data)
         hits = np.flatnonzero(self.maybe[grams >> np.uint64(64 - _FILTER_BITS)])
         which = np.searchsorted(self.grams, grams[hits])
         which[which == len(self.grams)] = 0
         same = self.grams[which] == grams[hits]
         hits, which = hits[same], which[same]
-        text = np.searchsorted(offsets, hits, "right") - 1
-        inside = hits + Q <= offsets[text + 1]
-        hits, which, text = hits[inside], which[inside], text[inside]
+        inside = hits + Q <= offsets[np.searchsorted(offsets, hits, "right")]
+        hits, which = hits[inside], which[inside]
         counts = self.starts[which + 1] - self.starts[which]
-        places = np.repeat(self.starts[which] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        passage, text = self.owners[places], np.repeat(text, counts)
-        # Offset by a passage's length, so that no diagonal is negative.
-        diagonal = np.repeat(hits, counts) - self.places[places] + PASSAGE
-        step = EDITS + 1
-        # A match spreads over EDITS + 1 diagonals at most, which one of two overlapping bands holds.
-        band = np.concatenate([diagonal // step, diagonal // step - 1])
-        width = int(band.max(initial=0)) + 2
-        # Texts follow one another in ``data``, so passage and diagonal tell the text but for its edges.
-        keys = ((np.tile(text, 2) * len(self.lengths) + np.tile(passage, 2)) * width) + band + 1
-        found, shared = np.unique(keys, return_counts=True)
-        passage = found // width % max(len(self.lengths), 1)
-        least = self.lengths[passage] + 1 - Q * (self.budgets()[passage] + 1)
-        enough = shared >= np.maximum(least, 1)
-        found, passage = found[enough], passage[enough]
-        return found // width // max(len(self.lengths), 1), passage, (found % width - 1) * step - PASSAGE
+        listed = np.repeat(self.starts[which] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        places = self.places[listed]
+        # Offset by the length of all items, so that no diagonal is negative.
+        step, shift = BAND // 2, len(self.data) + BAND
+        band = (np.repeat(hits, counts) - places + shift) // step
+        # Far enough apart that no passage reaches from one band into the next.
+        width = len(self.data) + PASSAGE
+        keys = np.unique(np.concatenate([band * width + places, (band - 1) * width + places]))
+        place = keys % width
+        item = self.owners[place]
+        diagonal = keys // width * step - shift
+        # A q-gram has more bytes than a band has diagonals, so this byte is in the q-gram's text.
+        text = np.searchsorted(offsets, place + diagonal + BAND, "right") - 1
+        lengths = self.lengths()
+        least = np.maximum(lengths + 1 - Q * (self.budgets() + 1), 1)[item]
+        last = np.arange(len(keys)) + least - 1
+        first = np.flatnonzero(last < len(keys))
+        last = last[first]
+        enough = keys[last] - keys[first] <= lengths[item[first]] - Q
+        enough &= (item[last] == item[first]) & (text[last] == text[first])
+        first, last = first[enough], last[enough]
+        item, text, diagonal = item[first], text[first], diagonal[first]
+        # The passages that hold all these q-grams start between these two bytes of the item.
+        begin, length = self.offsets[item], lengths[item]
+        low = np.maximum(place[last] + Q - length - begin, 0) // PASSAGE
+        high = np.minimum(place[first], self.offsets[item + 1] - length) - begin
+        stretch = self.stretches[item] + np.stack([low, high // PASSAGE])
+        found = np.unique(((diagonal + shift) * self.stretches[-1] + stretch) * len(offsets) + text)
+        rest = found // len(offsets)
+        return found % len(offsets), rest % self.stretches[-1], rest // self.stretches[-1] - shift
 
     def align(
-        self, data: np.ndarray, offsets: np.ndarray, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Fewest edits between each passage and any part of its band, and where that part ends."""
-        band = 4 * (EDITS + 1)
-        first = diagonal - (EDITS + 1)
-        steps = np.arange(band)
-        cost = np.zeros((len(text), band), np.int32)
-        low, high = offsets[text][:, None], offsets[text + 1][:, None]
-        fewest = np.full(len(text), PASSAGE + 1, np.int32)
-        ends = np.zeros(len(text), np.int64)
-        far = np.int32(2 * PASSAGE)
-        for i in range(PASSAGE):
-            at = first[:, None] + i + steps
+        self, data: np.ndarray, offsets: np.ndarray, text: np.ndarray, stretch: np.ndarray, diagonal: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(region, end in the items, edits, end in ``data``) of each passage within its edit budget.
+
+        For each number of edits and each diagonal, ``run`` is the length of the
+        longest part of the item that ends here and matches what ends there. A
+        passage matches once a run is as long as it is.
+        """
+        item = np.searchsorted(self.stretches, stretch, "right") - 1
+        length, budget = self.lengths()[item], self.budgets()[item]
+        begin = self.offsets[item] + (stretch - self.stretches[item]) * PASSAGE
+        end = np.minimum(begin + PASSAGE - 1 + length, self.offsets[item + 1])
+        steps = np.arange(BAND)[:, None]
+        low, high = offsets[text], offsets[text + 1]
+        run = np.zeros((EDITS + 1, BAND, len(text)), np.int16)
+        found = []
+        for i in range(int((end - begin).max(initial=0))):
+            place = begin + i
+            at = place + diagonal + steps
             valid = (at >= low) & (at < high)
-            other = data[np.clip(at, 0, len(data) - 1)]
-            replace = cost + np.where(valid & (other == self.passages[passage, i][:, None]), 0, 1)
-            replace[~valid] = far
-            skip = np.concatenate([cost[:, 1:] + 1, np.full((len(text), 1), far)], axis=1)
-            cost = np.minimum(replace, skip)
-            cost = (np.minimum.accumulate(cost - steps, axis=1) + steps).astype(np.int32)
-            done = self.lengths[passage] == i + 1
-            if done.any():
-                fewest[done] = cost[done].min(axis=1)
-                ends[done] = (at[done, cost[done].argmin(axis=1)] + 1).clip(low[done, 0], high[done, 0])
-        return fewest, ends
+            same = valid & (data[np.clip(at, 0, len(data) - 1)] == self.data[np.minimum(place, len(self.data) - 1)])
+            longer = run + np.int16(1)
+            run = longer * same
+            # Another byte in the text, none in the text, and one more in the text.
+            np.maximum(run[1:], longer[:-1] * valid, out=run[1:])
+            np.maximum(run[1:, :-1], longer[:-1, 1:], out=run[1:, :-1])
+            for k in range(EDITS):
+                np.maximum(run[k + 1, 1:], run[k, :-1] * valid[1:], out=run[k + 1, 1:])
+            longest = run.max(axis=1)
+            edits = (longest < length).sum(axis=0, dtype=np.int32)
+            good = np.flatnonzero((edits <= budget) & (place < end))
+            if len(good):
+                best = run[edits[good], :, good].argmax(axis=1)
+                found.append((good, place[good] + 1, edits[good], at[best, good] + 1))
+        if not found:
+            return (np.empty(0, np.int64),) * 4
+        region, place, edits, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+        return region, place, edits, ends.clip(low[region] + 1, high[region])
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -172,7 +211,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     ``item_id`` and ``text``; other columns are ignored. Columns: ``key``,
     ``item_id``, ``passages`` (how many match), ``edits`` (the fewest in one
     of them), ``start`` and ``end`` (UTF-8 bytes of the lower-cased text from the first
-    match to the last). Passages have 80 bytes and up to 4 edits; an item
+    match to the last). Every run of 80 bytes of an item is a passage and may have
+    up to 4 edits, so a quote of 80 bytes is found wherever it starts; an item
     shorter than that is one passage with fewer edits. Null and empty texts,
     and items of under 12 bytes, match nothing.
 
@@ -203,17 +243,16 @@ def _search(index):
                 data, offsets, origin = plain(raw, raw_offsets)
                 if len(data) < Q or not len(passages.grams):
                     continue
-                text, passage, diagonal = passages.regions(data, offsets)
-                if not len(text):
+                text, stretch, diagonal = passages.regions(data, offsets)
+                region, passage, edits, ends = passages.align(data, offsets, text, stretch, diagonal)
+                if not len(region):
                     continue
-                edits, ends = passages.align(data, offsets, text, passage, diagonal)
-                good = edits <= passages.budgets()[passage]
-                text, passage, edits, ends = text[good], passage[good], edits[good], ends[good]
-                starts = np.maximum(ends - passages.lengths[passage], offsets[text])
+                text, item = text[region], passages.owners[passage - 1]
+                starts = np.maximum(ends - passages.lengths()[item], offsets[text])
                 found = pa.table(
                     {
                         "text": text,
-                        "item": passages.items[passage],
+                        "item": passages.items[item],
                         "passage": passage,
                         "edits": edits,
                         "start": origin[starts] - raw_offsets[text],

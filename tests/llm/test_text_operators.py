@@ -152,6 +152,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.find_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_quotes_of_a_passage_are_found_wherever_they_start(spark):
+    rng = random.Random(12)
+    # Made-up letters without spaces, so that each quote has exactly 80 comparable bytes.
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    item = letters(250)
+    quotes = [item[k : k + 80] for k in range(171)]
+    edited = [q[:20] + "xy" + q[22:50] + q[52:] for q in quotes]
+    rows = [(i, f"{letters(90)} {q} {letters(90)}", "", "", 0) for i, q in enumerate(quotes + edited)]
+    rows.append((1000, f"{letters(90)} {item[100:160]} {letters(90)}", "", "", 0))
+    benchmark = spark.createDataFrame([(1, letters(100)), (2, item)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_passages(spark.createDataFrame(rows, DOCS), benchmark).collect()}
+    assert set(found) == set(range(342)) and {r.item_id for r in found.values()} == {2}
+    assert all(found[i].edits == (0 if i < 171 else found[i].edits) and found[i].edits <= 4 for i in found)
+
+
 def test_small_fingerprints_are_exact(spark):
     pairs = [("a b c d e f", "A b c  d e f"), ("a b c d e f g", "a b c d e f x"), ("", None), ("a b", "a c"), ("q", "")]
     left, right = fingerprints.fingerprint(F.col("l")), fingerprints.fingerprint(F.col("r"))
