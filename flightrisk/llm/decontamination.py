@@ -226,7 +226,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     out = None
     for block in range(blocks):
         chosen = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = chosen.where(F.col("item_id").isNotNull()).select("item_id", "text").collect()
+        lowered = F.lower("text").alias("text")
+        rows = chosen.where(F.col("item_id").isNotNull()).select("item_id", lowered).collect()
         index = spark.sparkContext.broadcast(
             PassageIndex.build([r["item_id"] for r in rows], [r["text"] for r in rows])
         )

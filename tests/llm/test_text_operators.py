@@ -167,6 +167,15 @@ def test_quotes_of_a_passage_are_found_wherever_they_start(spark):
     assert all(found[i].edits == (0 if i < 171 else found[i].edits) and found[i].edits <= 4 for i in found)
 
 
+def test_capitals_of_any_script_match_themselves(spark):
+    # Made-up items in capitals.
+    items = ["СЪЕШЬ ЖЕ ЕЩЁ ЭТИХ МЯГКИХ ФРАНЦУЗСКИХ БУЛОК, ДА ВЫПЕЙ ЧАЮ", "ÉÀÜ ÖÇÑ ÊÎÔ ÛÄË ÏÅØ ÆÞÐ " * 4]
+    documents = spark.createDataFrame([(i, f"12 {t} 34", "", "", 0) for i, t in enumerate(items)], DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_passages(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 0, 0), (1, 1, 0)}
+
+
 def test_small_fingerprints_are_exact(spark):
     pairs = [("a b c d e f", "A b c  d e f"), ("a b c d e f g", "a b c d e f x"), ("", None), ("a b", "a c"), ("q", "")]
     left, right = fingerprints.fingerprint(F.col("l")), fingerprints.fingerprint(F.col("r"))
