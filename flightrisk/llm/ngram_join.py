@@ -11,10 +11,11 @@ reaches a percentage. Every such pair is found, without comparing all pairs:
    Shingles that very many texts have do not count for this.
 3. A tile compares its sets by bitmap first: the bits in which two hashed
    bitmaps differ bound the overlap of the sets from above. Only pairs that pass
-   are intersected exactly, and only if they are not connected yet.
+   are intersected exactly. If only groups are asked for, pairs that are connected
+   already are passed over; if links are counted, none is.
 
-What leaves a tile are links that connect its documents, at most one per
-document, however many pairs are alike.
+What leaves a tile is at most one row per document, however many pairs are
+alike: a link that connects it to its group and, if asked for, its number of links.
 """
 
 from __future__ import annotations
@@ -191,13 +192,14 @@ def linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
-def connect(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions that link and together connect all sets that links connect.
+def _likely(
+    sets: list[np.ndarray], block: np.ndarray, percent: int, group: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each position with the later ones that its set may link with, by bitmap; ``sets`` ascend in size.
 
-    If there are two blocks, only pairs across them are compared.
+    If there are two blocks, only pairs across them are compared. Positions that
+    are in the same ``group`` by then are left out.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sets, block = [sets[i] for i in order], block[order]
     sizes = np.array([len(s) for s in sets])
     bits = max(64, 1 << int(sizes.max()).bit_length())
     bits = min(bits, 1 << 14)
@@ -208,31 +210,78 @@ def connect(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tup
         ]
     ).view(np.uint64)
     across = block.min() != block.max()
-    group, found = np.arange(len(sets)), []
     ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for i in range(len(sets)):
         others = slice(i + 1, ends[i])
         total = sizes[i] + sizes[others]
         differ = np.bitwise_count(maps[others] ^ maps[i]).sum(axis=1, dtype=np.int64)
-        likely = ((total - differ) * (100 + percent) >= 2 * percent * total) & (group[others] != group[i])
+        likely = (total - differ) * (100 + percent) >= 2 * percent * total
+        if group is not None:
+            likely &= group[others] != group[i]
         if across:
             likely &= block[others] != block[i]
-        for j in np.flatnonzero(likely) + i + 1:
+        yield i, np.flatnonzero(likely) + i + 1
+
+
+def connect(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that link and together connect all sets that links connect."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sets, block = [sets[i] for i in order], block[order]
+    group, found = np.arange(len(sets)), []
+    for i, others in _likely(sets, block, percent, group):
+        for j in others:
             if group[j] != group[i] and linked(sets[i], sets[j], percent):
                 group[group == group[j]] = group[i]
                 found.append((int(order[i]), int(order[j])))
     return found
 
 
-def _compare(words: int, percent: int):
+def count_links(
+    sets: list[np.ndarray], block: np.ndarray, copies: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each position one of its group, and the number of links, where set ``j`` counts ``copies[j]`` times."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    # Small numbers for the shingles, so that a set can be marked in a table.
+    shingles, numbers = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    numbered = np.split(numbers, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(shingles), bool)
+    copies, group, links = copies[order], np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    for i, others in _likely([sets[k] for k in order], block[order], percent):
+        if not len(others):
+            continue
+        marked[numbered[i]] = True
+        # In runs of bounded size, however many sets are alike.
+        for part in np.split(others, np.flatnonzero(np.diff(np.cumsum(sizes[others]) // BLOCK_SHINGLES)) + 1):
+            starts = np.cumsum(sizes[part]) - sizes[part]
+            shared = np.add.reduceat(marked[np.concatenate([numbered[j] for j in part])], starts, dtype=np.int64)
+            alike = part[100 * shared >= percent * (sizes[i] + sizes[part] - shared)]
+            links[i] += copies[alike].sum()
+            links[alike] += copies[i]
+            joined = np.unique(group[alike])
+            if (joined != group[i]).any():
+                group[np.isin(group, joined)] = group[i]
+        marked[numbered[i]] = False
+    back = np.argsort(order)
+    return order[group[back]], links[back]
+
+
+def _compare(words: int, percent: int, counted: bool):
     def compare(tile: pa.Table) -> pa.Table:
         sets = []
         for chunk in tile.column("text").chunks:
             for _, data, offsets in text_blocks(chunk):
                 sets += shingle_sets(data, offsets, words)
-        ids = tile.column("doc_id").to_numpy()
-        pairs = np.array(connect(sets, tile.column("block").to_numpy(), percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+        ids, block = tile.column("doc_id").to_numpy(), tile.column("block").to_numpy()
+        if not counted:
+            pairs = np.array(connect(sets, block, percent), np.int64).reshape(-1, 2)
+            return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]], "links": np.zeros(len(pairs), np.int64)})
+        # Rows that repeat a doc_id are compared once.
+        ids, rows = np.unique(ids, return_index=True)
+        copies = tile.column("copies").to_numpy()[rows]
+        group, links = count_links([sets[k] for k in rows], block[rows], copies, percent)
+        some = links > 0
+        return pa.table({"a": ids[some], "b": ids[group[some]], "links": links[some]})
 
     return compare
 
@@ -268,14 +317,17 @@ def _tiles(candidates: DataFrame, percent: int) -> DataFrame:
     return blocks.join(members, ["meeting", "block"]).select("doc_id", "block", "meeting", "i", "j")
 
 
-def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``component_id``) for every document.
+def similar_documents(
+    documents: DataFrame, words: int = WORDS, percent: int = PERCENT, counted: bool = False
+) -> DataFrame:
+    """(``doc_id``, ``n_shingles``, ``component_id``) for every document, and ``n_links`` if ``counted``.
 
     ``documents`` needs a unique bigint ``doc_id`` and ``text``. Words are
     separated by white space and compared with A-Z lowered. ``n_shingles`` counts
     the distinct runs of ``words`` words; a text with fewer words is one run.
     Documents link when ``100 * shared >= percent * all`` of their runs.
-    ``component_id`` is the smallest doc_id that links lead to. Null, empty and
+    ``component_id`` is the smallest doc_id that links lead to, ``n_links`` the number
+    of other documents that a document links with itself. Null, empty and
     blank texts have no runs and link with nothing, nor do rows without a
     doc_id. An empty table gives no rows.
     """
@@ -285,7 +337,9 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     )
     filled = described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     distinct = filled.groupBy("hash", "check").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+        F.min("doc_id").alias("first_id"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.count("*").alias("copies"),
     )
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
     parts = texts.select("text").mapInArrow(_meet(words, percent, common), "part long, hash long")
@@ -295,22 +349,35 @@ def similar_documents(documents: DataFrame, words: int = WORDS, percent: int = P
     members = meetings.union(meetings.select("component", "component")).distinct()
     candidates = settled(
         distinct.join(members, distinct["hash"] == members["node"]).select(
-            F.col("first_id").alias("doc_id"), "n_shingles", F.col("component").alias("meeting")
+            F.col("first_id").alias("doc_id"), "n_shingles", "copies", F.col("component").alias("meeting")
         )
     )
-    tiles = texts.join(candidates.select("doc_id"), "doc_id").join(_tiles(candidates, percent), "doc_id")
-    links = tiles.groupBy("meeting", "i", "j").applyInArrow(_compare(words, percent), "a long, b long")
+    tiles = texts.join(candidates.select("doc_id", "copies"), "doc_id").join(_tiles(candidates, percent), "doc_id")
+    links = tiles.groupBy("meeting", "i", "j").applyInArrow(
+        _compare(words, percent, counted), "a long, b long, links long"
+    )
+    if counted:
+        links = settled(links)
     components = connected_components(links)
     classes = distinct.join(components, distinct["first_id"] == components["node"], "left").select(
-        "hash", "check", F.coalesce("component", "first_id").alias("component_id")
+        "hash", "check", "first_id", "copies", F.coalesce("component", "first_id").alias("component_id")
     )
+    if counted:
+        # Each pair of sets meets in one tile; equal sets link as well.
+        sums = links.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
+        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        classes = classes.join(sums, "first_id", "left").withColumn("n_links", n_links)
     linked_rows = described.join(classes, ["hash", "check"], "left")
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull() | F.col("component_id").isNull()
-    return linked_rows.select(
+    columns = [
         "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    ]
+    if counted:
+        columns.append(F.when(alone, 0).otherwise(F.col("n_links")).alias("n_links"))
+    return linked_rows.select(*columns)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents linked by nine tenths of their runs of three words."""
-    return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, percent=90)
+    """Groups of documents linked by nine tenths of their runs of three words, and each document's number of links."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return similar_documents(documents, words=3, percent=90, counted=True)

@@ -76,6 +76,27 @@ def test_linked_groups_equal_brute_force(documents, texts, size, percent, block,
     assert {r[0]: (r[1], r[2]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("block", [1 << 20, 100])
+def test_every_link_is_counted(spark, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
+    rng = random.Random(9)
+    # Made-up texts: several near copies of each other, some of them twice.
+    rows = [None, "", "alone"]
+    for _ in range(4):
+        base = words(rng, 60)
+        for k in range(7):
+            rows += [" ".join(base[: 60 - rng.randrange(8)] + [f"end{k}"])] * rng.choice([1, 1, 3])
+    runs = lambda t: {tuple(t.split()[k : k + 3]) for k in range(max(len(t.split()) - 2, 1))} if t else set()
+    sets = [runs(t) for t in rows]
+    linked = lambda a, b: bool(a) and 100 * len(a & b) >= 90 * len(a | b)
+    expected = {i: sum(linked(a, b) for j, b in enumerate(sets) if j != i) for i, a in enumerate(sets)}
+    documents = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(rows)], DOCS).repartition(3)
+    found = ngram_join.similar_documents(documents, 3, 90, counted=True).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected and max(expected.values()) > 3
+    groups = ngram_join.similar_documents(documents, 3, 90).collect()
+    assert {tuple(r) for r in groups} == {tuple(r)[:3] for r in found}
+
+
 def test_common_shingles_lose_no_link():
     rng = np.random.default_rng(2)
     common = np.sort(rng.integers(0, 2**63, 60).astype(np.uint64))
