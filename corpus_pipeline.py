@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flightrisk.llm.decontamination import find_passages
 from flightrisk.llm.language import UNDETERMINED, fit_languages, predict_language, training_texts
 from flightrisk.llm.ngram_join import similar_documents
-from flightrisk.llm.packing import cut_to_context, pack
+from flightrisk.llm.packing import cut_to_context, pack, piece_bytes
 from flightrisk.llm.repeats import remove_repeats
 from flightrisk.session import shared_dir
 
@@ -55,8 +55,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deal all tokens of all documents into training batches."""
-    return pack(cut_to_context(docs))
+    """Deal all tokens of all documents into training batches, each piece with its bytes.
+
+    The bytes join their places at the end, so that numbering sorts no text.
+    """
+    return pack(cut_to_context(docs)).join(piece_bytes(docs), ["doc_id", "piece"])
 
 
 STAGES = [

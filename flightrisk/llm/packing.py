@@ -68,6 +68,24 @@ def cut_to_context(df: DataFrame, context: int = CONTEXT) -> DataFrame:
     )
 
 
+def piece_bytes(df: DataFrame, context: int = CONTEXT) -> DataFrame:
+    """(doc_id, piece, bytes): the UTF-8 bytes in each piece of ``cut_to_context``.
+
+    The token that ends a text is not a byte, so a last piece has one byte fewer than tokens.
+    """
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    last = F.floor(F.octet_length("_data") / context)
+    return (
+        df.select("doc_id", data.alias("_data"))
+        .select("doc_id", "_data", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
+        .select(
+            "doc_id",
+            "piece",
+            F.substring("_data", (F.col("piece") * context + 1).cast("int"), F.lit(context)).alias("bytes"),
+        )
+    )
+
+
 def pack(
     pieces: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, context: int = CONTEXT
 ) -> DataFrame:

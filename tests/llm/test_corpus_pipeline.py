@@ -26,3 +26,7 @@ def test_stages_take_effect(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == ids[-1]
     assert sum(r.n_tokens for r in packed) == sum(len(t) + 1 for t in left.values())
+    whole = dict.fromkeys(left, b"")
+    for r in sorted(packed, key=lambda r: r.piece):
+        whole[r.doc_id] += r.bytes
+    assert whole == {i: t.encode() for i, t in left.items()}

@@ -277,6 +277,18 @@ def test_batches_hold_every_token_within_budget(documents, texts):
         assert sum(r.padded_tokens for r in batch) <= 256 and sorted(r.place for r in batch) == list(range(len(batch)))
 
 
+def test_pieces_hold_all_bytes_of_their_texts(spark):
+    texts = [None, "", "a" * 63, "b" * 64, "é" * 100]
+    documents = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], DOCS)
+    pieces = packing.cut_to_context(documents, 64).join(packing.piece_bytes(documents, 64), ["doc_id", "piece"], "full")
+    whole = dict.fromkeys(range(len(texts)), b"")
+    for r in pieces.orderBy("doc_id", "piece").collect():
+        last = r.start + r.n_tokens > len((texts[r.doc_id] or "").encode())
+        assert len(r.bytes) == r.n_tokens - last
+        whole[r.doc_id] += r.bytes
+    assert whole == {i: (t or "").encode() for i, t in enumerate(texts)}
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(6)
     # Made-up texts: good ones are plain prose, bad ones have signs on every word.
