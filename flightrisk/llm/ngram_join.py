@@ -7,10 +7,11 @@ reaches a percentage. Every such pair is found, without comparing all pairs:
 2. Sets of similar size fall into size bands. The sizes in a band bound how
    many shingles two linked sets can differ in, say ``d``. Each set is split by
    hash into more than ``d`` parts, so two linked sets agree in a whole part.
-   Sets that agree in a part go to the same tiles; all others are never compared.
    Shingles that very many texts have do not count for this.
-3. A tile compares its sets by bitmap first: the bits in which two hashed
-   bitmaps differ bound the overlap of the sets from above. Only pairs that pass
+3. Sets that agree in a part are compared by hashed bitmap: the bits in which two
+   bitmaps differ bound the overlap of the sets from above. Sets that can be alike
+   go to the same tiles, whole texts and all; others never meet there.
+4. A tile compares its sets by bitmap too. Only pairs that pass
    are intersected exactly. If only groups are asked for, pairs that are connected
    already are passed over; if links are counted, none is.
 
@@ -21,6 +22,7 @@ alike: a link that connects it to its group and, if asked for, its number of lin
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
 from math import exp
 
 import numpy as np
@@ -39,6 +41,8 @@ BAND = 1.5
 BLOCK_SHINGLES = 1 << 20
 #: Share of all texts from which on a shingle is common.
 COMMON = 0.001
+#: Sets that agree in a part are compared there, unless there are more than this; such a crowd meets in tiles.
+CROWD = 128
 
 
 def _bands(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
@@ -132,6 +136,50 @@ def _set_hashes(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+def bitmap(own: np.ndarray) -> bytes:
+    """A bit for each value of some bits of the hash, set if an odd number of shingles have it; least bits first.
+
+    Two sets differ in as many shingles at least as their bitmaps differ in bits.
+    """
+    bits = max(64, 1 << len(own).bit_length())
+    counts = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _may_link(one: tuple[int, int, int], two: tuple[int, int, int], percent: int) -> bool:
+    """Whether two sets, as (shingles, bits, bitmap), can reach the similarity."""
+    (size, bits, left), (other, other_bits, right) = sorted((one, two))
+    if size * 100 < percent * other:
+        return False
+    while other_bits > bits:
+        # Half as many bits of the hash: both halves fall onto each other.
+        other_bits //= 2
+        right = (right >> other_bits) ^ (right & ((1 << other_bits) - 1))
+    total = size + other
+    return (total - (left ^ right).bit_count()) * (100 + percent) >= 2 * percent * total
+
+
+def _alike(percent: int):
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*[c.to_pylist() for c in b.columns], strict=True))
+        found: list[tuple[int, int]] = []
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            # Sets that can link, directly or by others here, are tied to one of them.
+            tied: list[list[tuple]] = []
+            for _, name, size, bits in group:
+                own = size, 8 * len(bits), int.from_bytes(bits, "little")
+                near = [t for t in tied if any(_may_link(own, other, percent) for _, other in t)]
+                found += [(t[0][0], name) for t in near]
+                tied = [t for t in tied if t not in near] + [[*chain(*near), (name, own)]]
+            if len(found) >= 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
+
+    return alike
+
+
 def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,12 +187,13 @@ def _describe(words: int):
                 sets = shingle_sets(data, offsets, words)
                 columns = [pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, _set_hashes(sets))]
                 ids = batch.column(0).slice(row, len(sets))
-                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_shingles", "hash", "check"])
+                columns.append(pa.array(map(bitmap, sets), pa.binary()))
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_shingles", "hash", "check", "bitmap"])
 
     return describe
 
 
-def _meet(words: int, percent: int, common):
+def _meet(words: int, percent: int, common, crowd: int):
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = _bands(percent, 1 << 40)
         for batch in batches:
@@ -161,22 +210,26 @@ def _meet(words: int, percent: int, common):
             if not keys:
                 continue
             key, node = np.concatenate(keys), np.concatenate(nodes)
-            # Sets of this batch that share a part are tied to the first of them here, so
-            # a part that very many sets share leaves each batch once.
             order = np.lexsort((node, key))
             key, node = key[order], node[order]
-            again = np.zeros(len(key), bool)
-            again[1:] = key[1:] == key[:-1]
-            first = np.maximum.accumulate(np.where(again, 0, np.arange(len(key))))
-            tied = np.unique(np.stack([node[first[again]], node[again]]), axis=1)
-            tied = tied[:, tied[0] != tied[1]]
+            once = np.ones(len(key), bool)
+            once[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+            key, node = key[once], node[once]
+            # A crowd in a part is tied to its first set here, so that the part leaves each batch once.
+            begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            sizes = np.diff(np.append(begins, len(key)))
+            crowded = np.repeat(sizes > crowd, sizes)
+            first = np.repeat(begins, sizes)
+            later = crowded & (first != np.arange(len(key)))
+            tied = np.unique(np.stack([node[first[later]], node[later]]), axis=1)
             pair = mix(tied[0].view(np.uint64) * np.uint64(3) + tied[1].view(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([key[~again], pair, pair]).view(np.int64)),
-                    pa.array(np.concatenate([node[~again], tied[0], tied[1]])),
+                    pa.array(np.concatenate([key[~later], pair, pair]).view(np.int64)),
+                    pa.array(np.concatenate([node[~later], tied[0], tied[1]])),
+                    pa.array(np.concatenate([crowded[~later], np.ones(2 * len(pair), bool)])),
                 ],
-                ["part", "hash"],
+                ["part", "hash", "crowded"],
             )
 
     return meet
@@ -317,6 +370,33 @@ def _tiles(candidates: DataFrame, percent: int) -> DataFrame:
     return blocks.join(members, ["meeting", "block"]).select("doc_id", "block", "meeting", "i", "j")
 
 
+def _meetings(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(``a``, ``b``): ties between the hashes of sets that agree in a part and can be alike.
+
+    ``parts`` has the sets' parts, ``sets`` their sizes and bitmaps. Sets that can
+    link are connected by ties. Groups of up to ``CROWD`` sets are compared here, each
+    combination of sets once, however many parts they agree in. A larger group is tied
+    together as it is, so that no task has to compare it.
+    """
+    by_hash = Window.partitionBy("part").orderBy("hash")
+    near = parts.select("*", F.lag("hash").over(by_hash).alias("_before"), F.lead("hash").over(by_hash).alias("_after"))
+    # Most parts belong to one set and end here.
+    shared = near.where((F.col("_before") != F.col("hash")) | (F.col("_before").isNull() & F.col("_after").isNotNull()))
+    part = Window.partitionBy("part")
+    crowded = F.max("crowded").over(part) | (F.count("*").over(part) > CROWD)
+    groups = settled(
+        shared.select("part", "hash", F.min("hash").over(part).alias("first"), crowded.alias("crowded"))
+    )
+    crowds = groups.where(F.col("crowded") & (F.col("first") != F.col("hash"))).select("first", "hash")
+    small = groups.where(~F.col("crowded")).groupBy("part").agg(F.sort_array(F.collect_list("hash")).alias("members"))
+    members = small.select("members").where(F.size("members") > 1).distinct().select(
+        F.xxhash64("members").alias("group"), F.explode("members").alias("hash")
+    )
+    described = members.join(sets, "hash").select("group", "hash", "n_shingles", "bitmap")
+    compared = described.repartition("group").sortWithinPartitions("group").mapInArrow(_alike(percent), "a long, b long")
+    return compared.union(crowds)
+
+
 def similar_documents(
     documents: DataFrame, words: int = WORDS, percent: int = PERCENT, counted: bool = False
 ) -> DataFrame:
@@ -333,19 +413,20 @@ def similar_documents(
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = settled(
-        texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, hash long, check long")
+        texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, hash long, check long, bitmap binary")
     )
     filled = described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     distinct = filled.groupBy("hash", "check").agg(
         F.min("doc_id").alias("first_id"),
         F.first("n_shingles").alias("n_shingles"),
+        F.first("bitmap").alias("bitmap"),
         F.count("*").alias("copies"),
     )
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
-    parts = texts.select("text").mapInArrow(_meet(words, percent, common), "part long, hash long")
-    own = Window.partitionBy("part").orderBy("hash")
-    met = parts.select(F.first("hash").over(own).alias("a"), F.col("hash").alias("b"))
-    meetings = connected_components(met.where(F.col("a") != F.col("b")))
+    parts = texts.select("text").mapInArrow(
+        _meet(words, percent, common, CROWD), "part long, hash long, crowded boolean"
+    )
+    meetings = connected_components(_meetings(parts, distinct, percent))
     members = meetings.union(meetings.select("component", "component")).distinct()
     candidates = settled(
         distinct.join(members, distinct["hash"] == members["node"]).select(

@@ -8,6 +8,7 @@ Texts are UTF-8 bytes throughout; a null text counts as empty.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,6 +96,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(offsets, starts, "right") - 1
 
 
+#: Longer words get a cryptographic hash: ``span_hash`` is known to confuse some spans of 1,024 bytes or more.
+LONG_WORD = 256
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    hashes = span_hash(prefix_hash(data), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        word = data[starts[i] : ends[i]].tobytes()
+        hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest())
+    return hashes
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its ``size``-word shingles.
 
@@ -103,7 +117,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     """
     lowered = LOWER[data]
     starts, ends, text = word_spans(lowered, offsets)
-    words = span_hash(prefix_hash(lowered), starts, ends)
+    words = word_hashes(lowered, starts, ends)
     bounds = np.searchsorted(text, np.arange(len(offsets)))
     factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     shingles = np.zeros(max(len(words) - size + 1, 0), np.uint64)

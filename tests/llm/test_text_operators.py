@@ -56,10 +56,12 @@ def documents(spark, texts):
 
 
 @pytest.mark.parametrize(
-    ("size", "percent", "block"), [(3, 90, 1 << 20), (5, 80, 1 << 20), (5, 80, 100), (2, 50, 300)]
+    ("size", "percent", "block", "crowd"),
+    [(3, 90, 1 << 20, 128), (5, 80, 1 << 20, 2), (5, 80, 100, 0), (2, 50, 300, 128)],
 )
-def test_linked_groups_equal_brute_force(documents, texts, size, percent, block, monkeypatch):
+def test_linked_groups_equal_brute_force(documents, texts, size, percent, block, crowd, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(ngram_join, "CROWD", crowd)
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
     for i, text in enumerate(texts):
@@ -111,6 +113,25 @@ def test_common_shingles_lose_no_link():
             assert len(np.intersect1d(*keys))
 
 
+def test_bitmaps_never_part_linked_sets():
+    rng = np.random.default_rng(4)
+    for _ in range(500):
+        one = np.unique(rng.integers(0, 2**63, int(rng.integers(1, 300))).astype(np.uint64))
+        two = np.union1d(one[rng.random(len(one)) > 0.1], rng.integers(0, 2**63, int(rng.integers(0, 20))).astype(np.uint64))
+        if len(two) and ngram_join.linked(one, two, 80):
+            maps = [(len(s), 8 * len(ngram_join.bitmap(s)), int.from_bytes(ngram_join.bitmap(s), "little")) for s in (one, two)]
+            assert ngram_join._may_link(*maps, 80)
+
+
+def test_long_words_with_equal_polynomial_hashes_do_not_link(spark):
+    # Made-up words: the Thue-Morse sequence and its opposite, which such hashes cannot tell apart.
+    order = [bin(i).count("1") % 2 for i in range(4096)]
+    pair = ["".join("ab"[bit ^ flip] for bit in order) for flip in (0, 1)]
+    rows = [(i, t, "", "", 0) for i, t in enumerate(pair)]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, DOCS), 3, 90, counted=True).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in found) == [(0, 0, 0), (1, 1, 0)]
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(60)] + [(100, 90), (90, 100), (7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(path, "a long, b long"))
