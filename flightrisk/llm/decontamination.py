@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightrisk.llm.text_arrays import mix, text_blocks
+from flightrisk.llm.text_arrays import mix, prefix_hash, span_hash, text_blocks
 
 Q = 12
 PASSAGE = 80
@@ -35,6 +35,10 @@ BAND = 2 * (EDITS + 1)
 #: Benchmark text that is searched for at a time; more text takes more passes over the documents.
 BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
+#: No q-gram of a match is further from its ends than this.
+REACH = PASSAGE + BAND + Q
+#: Pairs of equal q-grams, and regions, that are worked on at a time.
+PAIRS, REGIONS = 1 << 21, 1 << 13
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -118,10 +122,13 @@ class PassageIndex:
         """Edits allowed in a passage of each item: in proportion to its length."""
         return self.lengths() * EDITS // PASSAGE
 
-    def regions(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, stretch, first diagonal) of the bands that share enough q-grams for a match.
+    def regions(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, stretch, first diagonal) of the bands that share enough q-grams for a match, a part at a time.
 
         A stretch holds the passages that start in the same ``PASSAGE`` bytes of an item.
+        A band may come twice.
         """
         grams = qgrams(data)
         hits = np.flatnonzero(self.maybe[grams >> np.uint64(64 - _FILTER_BITS)])
@@ -132,6 +139,23 @@ class PassageIndex:
         inside = hits + Q <= offsets[np.searchsorted(offsets, hits, "right")]
         hits, which = hits[inside], which[inside]
         counts = self.starts[which + 1] - self.starts[which]
+        if counts.sum() > PAIRS:
+            telling = _telling(data, offsets, hits)
+            hits, which, counts = hits[telling], which[telling], counts[telling]
+        pairs, start = np.cumsum(counts), 0
+        while start < len(hits):
+            # Each part starts so far before the end of the last one that no match is cut.
+            end = int(np.searchsorted(pairs, pairs[start] + PAIRS))
+            end = max(end, int(np.searchsorted(hits, hits[start] + 2 * REACH)))
+            found = self._bands(offsets, hits[start:end], which[start:end], counts[start:end])
+            for k in range(0, len(found[0]), REGIONS):
+                yield tuple(column[k : k + REGIONS] for column in found)
+            start = int(np.searchsorted(hits, hits[end] - REACH)) if end < len(hits) else end
+
+    def _bands(
+        self, offsets: np.ndarray, hits: np.ndarray, which: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The regions of some hits, each of which has ``counts`` places in the items."""
         listed = np.repeat(self.starts[which] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         places = self.places[listed]
         # Offset by the length of all items, so that no diagonal is negative.
@@ -204,6 +228,39 @@ class PassageIndex:
         return region, place, edits, ends.clip(low[region] + 1, high[region])
 
 
+def _telling(data: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """The hits that can tell something new in texts that repeat themselves.
+
+    A match depends on the bytes around it alone. So of the hits of a text with the same
+    surroundings the first and the last are enough to find every passage, and
+    the outermost place of each.
+    """
+    text = np.searchsorted(offsets, hits, "right") - 1
+    around = span_hash(
+        prefix_hash(data), np.maximum(hits - REACH, offsets[text]), np.minimum(hits + REACH, offsets[text + 1])
+    )
+    around = mix(around + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    first = np.unique(around, return_index=True)[1]
+    last = len(hits) - 1 - np.unique(around[::-1], return_index=True)[1]
+    return np.union1d(first, last)
+
+
+def _matches(index: PassageIndex, data, offsets, text, stretch, diagonal) -> pa.Table:
+    """The passages found in some regions, once for each text, with their outermost places."""
+    region, passage, edits, ends = index.align(data, offsets, text, stretch, diagonal)
+    text, item = text[region], index.owners[passage - 1]
+    starts = np.maximum(ends - index.lengths()[item], offsets[text])
+    return _per_passage(
+        pa.table({"text": text, "item": item, "passage": passage, "edits": edits, "start": starts, "end": ends})
+    )
+
+
+def _per_passage(found: pa.Table) -> pa.Table:
+    key = ["text", "item", "passage"]
+    found = found.group_by(key).aggregate([("edits", "min"), ("start", "min"), ("end", "max")])
+    return found.select([*key, "edits_min", "start_min", "end_max"]).rename_columns([*key, "edits", "start", "end"])
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
@@ -214,7 +271,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     match to the last). Every run of 80 bytes of an item is a passage and may have
     up to 4 edits, so a quote of 80 bytes is found wherever it starts; an item
     shorter than that is one passage with fewer edits. Null and empty texts,
-    and items of under 12 bytes, match nothing.
+    and items of under 12 bytes, match nothing. Texts of any length are searched whole; one
+    that repeats itself, such as a long row of zeros, takes no more memory than others.
 
     Benchmarks of any size are searched for in blocks of bounded size.
     """
@@ -244,29 +302,24 @@ def _search(index):
                 data, offsets, origin = plain(raw, raw_offsets)
                 if len(data) < Q or not len(passages.grams):
                     continue
-                text, stretch, diagonal = passages.regions(data, offsets)
-                region, passage, edits, ends = passages.align(data, offsets, text, stretch, diagonal)
-                if not len(region):
+                found = [
+                    part
+                    for regions in passages.regions(data, offsets)
+                    if (part := _matches(passages, data, offsets, *regions)).num_rows
+                ]
+                if not found:
                     continue
-                text, item = text[region], passages.owners[passage - 1]
-                starts = np.maximum(ends - passages.lengths()[item], offsets[text])
-                found = pa.table(
-                    {
-                        "text": text,
-                        "item": passages.items[item],
-                        "passage": passage,
-                        "edits": edits,
-                        "start": origin[starts] - raw_offsets[text],
-                        "end": origin[ends - 1] + 1 - raw_offsets[text],
-                    }
-                )
-                found = found.group_by(["text", "item"]).aggregate(
-                    [("passage", "count_distinct"), ("edits", "min"), ("start", "min"), ("end", "max")]
+                found = _per_passage(pa.concat_tables(found)).group_by(["text", "item"]).aggregate(
+                    [("passage", "count"), ("edits", "min"), ("start", "min"), ("end", "max")]
                 )
+                starts, ends = found.column("start_min").to_numpy(), found.column("end_max").to_numpy()
+                before = raw_offsets[found.column("text").to_numpy()]
+                places = [pa.array(origin[starts] - before), pa.array(origin[ends - 1] + 1 - before)]
                 keys = batch.column(0).take(pc.add(found.column("text"), row).combine_chunks())
-                columns = ["item", "passage_count_distinct", "edits_min", "start_min", "end_max"]
+                columns = [pa.array(passages.items[found.column("item").to_numpy()])]
+                columns += [found.column(c) for c in ("passage_count", "edits_min")] + places
                 yield from pa.Table.from_arrays(
-                    [pa.chunked_array([keys]), *(found.column(c) for c in columns)],
+                    [keys, *columns],
                     [batch.schema.names[0], "item_id", "passages", "edits", "start", "end"],
                 ).combine_chunks().to_batches()
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,12 +27,37 @@ SPLIT_PATTERN = (
 )
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes):
-    import tiktoken
+#: Runs of white space from this length on are cut out before the split, which would run out of stack.
+LONG_SPACE = 1_000
+_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
+
+
+class Encoder:
+    """A byte-level vocabulary that encodes texts of any content."""
+
+    def __init__(self, ranks: bytes):
+        import tiktoken
 
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        make = partial(tiktoken.Encoding, mergeable_ranks=table, special_tokens={})
+        self._text = make("text", pat_str=SPLIT_PATTERN)
+        self._piece = make("piece", pat_str=r"[\s\S]+")
+
+    def encode(self, text: str) -> list[int]:
+        """Tokens of the whole text; strings that look like control tokens are ordinary text."""
+        tokens, done = [], 0
+        for run in _SPACES.finditer(text):
+            # The pattern takes a run as one piece, but leaves its last character to a word that follows.
+            end = run.end() - (run.end() < len(text))
+            tokens += self._text.encode_ordinary(text[done : run.start()])
+            tokens += self._piece.encode_ordinary(text[run.start() : end])
+            done = end
+        return tokens + self._text.encode_ordinary(text[done:])
+
+
+@lru_cache(maxsize=2)
+def encoder(ranks: bytes) -> Encoder:
+    return Encoder(ranks)
 
 
 def count_tokens(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -40,16 +66,16 @@ def count_tokens(df: DataFrame, ranks_path: str, text: str = "text") -> DataFram
     ``ranks_path`` names a byte-level vocabulary as a file of ranks on the
     machine that starts the job; its content travels with the tasks. Strings
     that look like control tokens count as ordinary text. A null or empty
-    text has no tokens.
+    text has no tokens. Texts are encoded whole, also those with very long runs of white space.
     """
     with open(ranks_path, "rb") as file:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encode_text = encoder(ranks.value).encode
         for batch in batches:
             texts = pc.fill_null(batch.column(0), "")
-            counts = [len(encoding.encode_ordinary(t.as_py())) for t in texts]
+            counts = [len(encode_text(t.as_py())) for t in texts]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], ["n_tokens"])
 
     return df.select(text).mapInArrow(encode, "n_tokens long")

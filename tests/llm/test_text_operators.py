@@ -356,3 +356,29 @@ def test_token_counts_of_whole_texts(spark, documents, texts):
         encoding = tokens._encoding(file.read())
     counts = [r.n_tokens for r in tokens.count_tokens(documents, path).collect()]
     assert sorted(counts) == sorted(len(encoding.encode_ordinary(t or "")) for t in texts)
+
+
+def test_repetitive_texts_are_searched_in_parts(spark, monkeypatch):
+    rng = random.Random(8)
+    row = lambda n: " ".join(rng.choice(["ab", "0", "00", "x"]) * rng.randrange(1, 60) for _ in range(n))
+    items = spark.createDataFrame([(i, row(5)) for i in range(5)] + [(9, "0" * 200)], "item_id long, text string")
+    texts = [row(12) for _ in range(20)] + ["0" * 1_000_000]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(decontamination.find_passages(documents, items).collect())
+    assert (20, 9, 121, 0, 0, 1_000_000) in found and len(found) > 20
+    index = decontamination.PassageIndex.build(*zip(*items.collect(), strict=True))
+    data = np.frombuffer(" ".join(texts[:20]).encode(), np.uint8)
+    offsets = np.array([0, len(data)])
+    whole = [tuple(map(tuple, np.stack(r, 1))) for r in index.regions(data, offsets)]
+    monkeypatch.setattr(decontamination, "PAIRS", 2_000)
+    monkeypatch.setattr(decontamination, "_telling", lambda data, offsets, hits: np.arange(len(hits)))
+    parts = [tuple(map(tuple, np.stack(r, 1))) for r in index.regions(data, offsets)]
+    assert len(parts) > len(whole) and set(itertools.chain(*parts)) == set(itertools.chain(*whole))
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 1500 + "b", "\n" * 1200, "x" + " " * 1100 + "\n", " \n" * 900 + "q w"])
+def test_long_white_space_is_encoded_as_a_whole(text):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE), "rb") as file:
+        encoder = tokens.encoder(file.read())
+    assert encoder.encode(text) == encoder._text.encode_ordinary(text)
+    assert len(encoder.encode(text + " " * 2_000_000 + text)) > 2_000
