@@ -62,7 +62,7 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start one streaming job on files landing in ``args.landing``. The schema
     of Parquet files is taken from the files already there; CSV exports are
     read as raw text with their header checked."""
-    from .streaming import daily_rates, ingest, lookups, merge_runs
+    from .streaming import alerts, daily_rates, ingest, lookups, merge_runs
 
     fmt = args.format
     schema = (None if fmt == "csv"
@@ -77,6 +77,8 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "stream-merge-runs":
         query = merge_runs.start(spark, args.landing, schema, f"{out}/delivered", f"{out}/serving", ckpt,
                                  available_now=once)
+    elif args.job == "stream-alerts":
+        query = alerts.start(spark, args.landing, schema, f"{out}/alerts", ckpt, available_now=once)
     else:
         if not args.results:
             raise SystemExit("stream-lookups needs --results")
@@ -102,6 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, help_text in (("stream-ingest", "ingest history files as they land"),
                             ("stream-rates", "keep daily delay rates current as history files land"),
                             ("stream-merge-runs", "merge scoring runs into the serving table as they land"),
+                            ("stream-alerts", "raise alerts for risen risk as scoring runs land"),
                             ("stream-lookups", "answer lookup requests as they land")):
         p = sub.add_parser(name, help=help_text)
         p.add_argument("--landing", required=True, help="folder that receives Parquet files")

@@ -57,14 +57,15 @@ def is_valid_row(fl_date: str = "fl_date", flight_num: str = "op_carrier_fl_num"
     return parse_date_prefix(fl_date).isNotNull() & is_flight_number(flight_num)
 
 
-def typed(df: DataFrame) -> DataFrame:
-    """Raw text rows in the cleaned layout: ints, a parsed date, text kept as is."""
+def typed(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Raw text rows in the cleaned layout: ints, a parsed date, text kept as is.
+    ``extra`` numeric columns that the layout leaves out follow as ints."""
     return df.select(
         "source_file", "loaded_at",
         *[text_to_int(c).alias(c) for c in ("year", "month", "day_of_month", "day_of_week")],
         parse_date_prefix("fl_date").alias("fl_date"),
         *TEXT_COLUMNS,
-        *[text_to_int(c).alias(c) for c in ("weather_delay", "arr_del15", "cancelled")],
+        *[text_to_int(c).alias(c) for c in ("weather_delay", "arr_del15", "cancelled", *extra)],
     )
 
 
@@ -79,12 +80,12 @@ def clean_records(raw: DataFrame) -> DataFrame:
     reducer that owns it.
     """
     valid = raw.where(is_valid_row())
-    return typed(valid.distinct()).select(*CLEAN_COLUMNS)
+    return select_columns(typed(valid.distinct()), CLEAN_COLUMNS)
 
 
-def valid_records(raw: DataFrame) -> DataFrame:
+def valid_records(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Like ``clean_records`` with exact repeats kept, for steps that keep one row per key anyway."""
-    return typed(raw.where(is_valid_row())).select(*CLEAN_COLUMNS)
+    return select_columns(typed(raw.where(is_valid_row()), extra), [*CLEAN_COLUMNS, *extra])
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
@@ -134,8 +135,8 @@ def clean_compact(raw: DataFrame, airports: DataFrame) -> DataFrame:
     and airport codes.
 
     The airport list is a small reference table (a few hundred rows that do
-    not grow with the flight data), so it is broadcast once a count proves it
-    small; its ids are unique.
+    not grow with the flight data). It is joined plainly, so Spark ships it whole
+    only while it is under the session's broadcast threshold; its ids are unique.
     """
     rows = raw.distinct()
     typed_rows = rows.select(

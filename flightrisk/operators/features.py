@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import label_for
 from ..spec import FLIGHT_FEATURES, FLIGHT_KEY, OUTCOMES, SPLIT_SEED, FeatureSpec
+from .cleaning import drop_unlabelled
 
 
 def with_label(df: DataFrame, outcome: str, label: str = "label") -> DataFrame:
@@ -18,7 +19,7 @@ def with_label(df: DataFrame, outcome: str, label: str = "label") -> DataFrame:
     Only this outcome's label decides; a null in another response never
     drops a row.
     """
-    return df.withColumn(label, label_for(outcome)).where(F.col(label).isNotNull())
+    return drop_unlabelled(df.withColumn(label, label_for(outcome)), [label])
 
 
 def class_counts(df: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:

@@ -39,19 +39,23 @@ def newest_per_key(df: DataFrame, key: Sequence[str], version: str,
               .drop("_rank"))
 
 
-def merge_history(cleaned: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+RECORD_TIEBREAK = tuple(c for c in MERGED_HISTORY_COLUMNS if c not in FLIGHT_KEY and c != "loaded_at")
+
+
+def merge_history(cleaned: DataFrame, existing: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Merge cleaned history rows (and an existing merged table) by flight key;
     the most recently delivered record of each flight wins.
 
     Rows without an origin cannot be keyed and are left out. Merging the same
-    rows again changes nothing.
+    rows again changes nothing. ``extra`` columns are kept too and decide
+    last between rows that agree in all others, the greatest value first.
     """
-    rows = cleaned.select(*MERGED_HISTORY_COLUMNS)
+    columns = [*MERGED_HISTORY_COLUMNS, *extra]
+    rows = cleaned.select(*columns)
     if existing is not None:
-        rows = rows.unionByName(existing.select(*MERGED_HISTORY_COLUMNS))
+        rows = rows.unionByName(existing.select(*columns))
     keyed = rows.where(F.col("origin").isNotNull())
-    tiebreak = [c for c in MERGED_HISTORY_COLUMNS if c not in FLIGHT_KEY and c != "loaded_at"]
-    return newest_per_key(keyed, FLIGHT_KEY, "loaded_at", tiebreak).select(*MERGED_HISTORY_COLUMNS)
+    return newest_per_key(keyed, FLIGHT_KEY, "loaded_at", [*RECORD_TIEBREAK, *extra]).select(*columns)
 
 
 def history_as_of(cleaned: DataFrame, as_of) -> DataFrame:

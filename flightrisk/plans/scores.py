@@ -12,12 +12,12 @@ from ..functions.labels import resolve_outcome_choice as resolve_choice_expr
 from ..functions.labels import label_for
 from ..functions.metrics import binned_auc, classification_report
 from ..functions.text import normalise_code, normalise_flight_number
-from ..operators import cleaning, features, lookup, merging
+from ..operators import calibration, cleaning, features, lookup, merging, routes
 from ..session import shared_dir
 from ..sources import results as store
 from ..sources import stored
 from ..sources.raw import read_table
-from ..spec import ITINERARY, OUTCOMES
+from ..spec import ITINERARY, OUTCOMES, SCORED_FLIGHT_KEY
 
 # Parameters of the example lookups.
 EXAMPLE_START = dt.date(2020, 2, 15)
@@ -279,6 +279,24 @@ def safest_flights_per_request(spark: SparkSession, data_dir: str, n: int = 3) -
     return ranked.select("request_id", "rank", "date", "carrier", "flight_num", "probability")
 
 
+def lowest_risk_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every lookup request: the route with the lowest risk between its airports, with up
+    to two stops, on the first day of its range. Requests without a route are left out."""
+    asked = lookup.parsed_requests(requests(spark, data_dir)).select(
+        "request_id", "outcome", F.date_add("start", 1).alias("date"), "origin_airport", "destination_airport")
+    best = routes.lowest_risk_routes(asked, latest(spark, data_dir))
+    trip = ["outcome", "date", "origin_airport", "destination_airport"]
+    return asked.join(best, trip).select("request_id", *trip, "stops", "risk", "legs")
+
+
+def calibrated_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest score of every flight with the rate at which such scores came true on flights since flown."""
+    scores = latest(spark, data_dir)
+    target = cleaning.clean_records(read_table(spark, data_dir, "target_flights"))
+    curves = calibration.fit_curves(scored_pairs(scores, target), OUTCOMES)
+    return calibration.apply_curves(scores, curves).select(*SCORED_FLIGHT_KEY, "probability", "event_rate")
+
+
 def publish_results(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the newest scores to a fresh store partitioned by outcome, replace
     the 'delay' outcome a second time, and read the whole store back."""

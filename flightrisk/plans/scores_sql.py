@@ -215,3 +215,19 @@ SELECT s.outcome, s.run_id, s.rows, s.positives, CAST(a.auc AS DOUBLE) AS auc, s
        CASE WHEN tpr IS NOT NULL AND tnr IS NOT NULL THEN (tpr + tnr) / 2 END AS balanced_accuracy
 FROM stats s LEFT JOIN auc a ON s.outcome = a.outcome AND s.run_id = a.run_id
 """
+
+RISK_ALERTS_SQL = """
+WITH per_run AS (
+  SELECT * FROM published_risk WHERE probability IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY outcome, date, carrier, flight_num, origin_airport, destination_airport, run_id
+    ORDER BY scored_at DESC, probability DESC) = 1
+)
+SELECT * FROM (
+  SELECT outcome, date, carrier, flight_num, origin_airport, destination_airport, run_id, probability,
+         lag(probability) OVER (
+           PARTITION BY outcome, date, carrier, flight_num, origin_airport, destination_airport
+           ORDER BY run_id) AS previous_probability
+  FROM per_run)
+WHERE probability > 0.5 AND coalesce(previous_probability <= 0.5, true)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
                                StructField, StructType)
 
 from ..functions.labels import check_outcome
-from ..functions.metrics import grouped_auc, weighted_accuracy
+from ..functions.metrics import auc_lead, grouped_auc, weighted_accuracy
 from ..operators import cleaning, features, model
 from ..session import shared_dir
 from ..sources import results as store
@@ -125,10 +125,14 @@ def tune_classifier(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint
     return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
+def candidates(ts: model.TrainingSet, grid: Sequence[GridPoint]):
+    """The baseline and the tuned model of one outcome."""
+    return model.fit_baseline(ts), model.tune(ts, grid).best_model
+
+
 def choose(ts: model.TrainingSet, grid: Sequence[GridPoint]):
     """Fit baseline and tuned models, compare their AUCs, return (row, chosen model)."""
-    baseline = model.fit_baseline(ts)
-    tuned = model.tune(ts, grid).best_model
+    baseline, tuned = candidates(ts, grid)
     aucs = {(r["model"], r["split"]): r["auc"] for r in
             model.scored_auc({"baseline": baseline, "tuned": tuned},
                              {"train": ts.train, "test": ts.test}).collect()}
@@ -150,6 +154,32 @@ def choose_model(spark: SparkSession, data_dir: str, grid: Sequence[GridPoint] |
     return spark.createDataFrame(rows, CHOICE_SCHEMA)
 
 
+def model_choice_confidence(spark: SparkSession, data_dir: str,
+                            grid: Sequence[GridPoint] | None = None) -> DataFrame:
+    """Per outcome: how much better the tuned model ranks the test flights than the
+    baseline, and the range in which that lead lies for other draws of test flights."""
+    grid = default_grid() if grid is None else grid
+    cleaned = history.cleaned_history(spark, data_dir)
+    prepared = model.prepare(cleaned, OUTCOMES, extra=("fl_date",))
+    scored = None
+    try:
+        for outcome in OUTCOMES:
+            ts = prepared.training_set(outcome)
+            baseline, tuned = candidates(ts, grid)
+            rows = ts.test.withColumn("flight", F.xxhash64(*FLIGHT_KEY))
+            for name, fitted in (("baseline", baseline), ("tuned", tuned)):
+                rows = model.score(fitted, rows).withColumn(name, model.positive_probability()).drop(
+                    "rawPrediction", "probability", "prediction")
+            part = rows.select(F.lit(outcome).alias("outcome"), "flight", "label", "baseline", "tuned")
+            scored = part if scored is None else scored.unionByName(part)
+        # Kept in the shared checkpoint folder, because the report reads it twice.
+        report = auc_lead(scored.checkpoint(), ["outcome"], "tuned", "baseline", "label", "flight")
+    finally:
+        prepared.release()
+    return report.select("outcome", F.col("rows").alias("test_rows"), "difference", "low", "high",
+                         F.coalesce((F.col("low") > 0) | (F.col("high") < 0), F.lit(False)).alias("clear"))
+
+
 def holdout_auc_by_month(spark: SparkSession, data_dir: str,
                          grid: Sequence[GridPoint] | None = None) -> DataFrame:
     """Per outcome and calendar month: how well the chosen model ranks held-out
@@ -216,9 +246,7 @@ def backtest(spark: SparkSession, cleaned: DataFrame, outcomes: Sequence[str],
             outcome, year = side
             train_rows, train_pos, _, _ = sides[side]
             rows = hashed.where(labels[outcome].isin(0, 1)).withColumn("label", labels[outcome])
-            train = (rows.where(F.col("fl_year") < year).coalesce(partitions)
-                     .withColumn("weight", features.weight_column(1.0 - train_pos / train_rows)))
-            fitted = model.logistic().fit(train)
+            fitted = model.fit_rows(rows.where(F.col("fl_year") < year), 1.0 - train_pos / train_rows, partitions)
             return model.score(fitted, rows.where(F.col("fl_year") == year)).select(
                 F.lit(outcome).alias("outcome"), "fl_year", model.positive_probability().alias("score"), "label")
 

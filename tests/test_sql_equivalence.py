@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from flightrisk.plans import history, history_sql, scores, scores_sql, training, training_sql
+from flightrisk.operators.alerts import risk_alerts
+from flightrisk.plans import history, history_sql, records, records_sql, scores, scores_sql, training, training_sql
 
 from .conftest import as_bag, duck
 
@@ -27,6 +28,10 @@ CASES = {
     "target_itineraries_without_history": (history.target_itineraries_without_history,
                                            history_sql.TARGET_ITINERARIES_WITHOUT_HISTORY_SQL),
     "airport_code_conflicts": (history.airport_code_conflicts, history_sql.AIRPORT_CODE_CONFLICTS_SQL),
+    "flight_record_versions": (records.flight_record_versions, records_sql.FLIGHT_RECORD_VERSIONS_SQL),
+    "requested_flight_records": (records.requested_flight_records, records_sql.REQUESTED_FLIGHT_RECORDS_SQL),
+    "schedule_drift": (records.schedule_drift, records_sql.SCHEDULE_DRIFT_SQL),
+    "risk_alerts": (lambda spark, d: risk_alerts(scores.published(spark, d)), scores_sql.RISK_ALERTS_SQL),
     "latest_risk_per_flight": (scores.latest_risk_per_flight, scores_sql.LATEST_RISK_PER_FLIGHT_SQL),
     "publish_results": (scores.publish_results, scores_sql.PUBLISH_RESULTS_SQL),
     "select_outcome": (scores.select_outcome, scores_sql.SELECT_OUTCOME_SQL),
