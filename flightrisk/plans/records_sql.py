@@ -1,6 +1,8 @@
 """DuckDB SQL that states what the queries over flight records return."""
 
 from .history_sql import INGEST_HISTORY_SQL, LOAD_TARGET_SQL, SQL_VALID_ROW, sql_date, sql_int
+from .scores_sql import LATEST_RISK_PER_FLIGHT_SQL
+from .training_sql import CLASS_COUNTS_SQL
 
 _KEY = "fl_date, op_unique_carrier, op_carrier_fl_num, origin"
 _REST = "source_file, year, month, day_of_month, day_of_week, dest, weather_delay, arr_del15, cancelled"
@@ -53,3 +55,10 @@ FROM (SELECT h, s, sum(h) OVER () AS all_h, sum(s) OVER () AS all_s FROM (
   SELECT v, count(*) FILTER (side = 0) AS h, count(*) FILTER (side = 1) AS s FROM (
     SELECT CAST({c} AS VARCHAR) AS v, 0 AS side FROM ({INGEST_HISTORY_SQL})
     UNION ALL SELECT CAST({c} AS VARCHAR), 1 FROM ({LOAD_TARGET_SQL})) GROUP BY v))""" for c in _FEATURES)
+
+EXPECTED_EVENT_RATES_SQL = f"""
+SELECT outcome, date, carrier, flight_num, origin_airport, destination_airport, probability, b AS base_rate,
+       probability * b / (probability * b + (1 - probability) * (1 - b)) AS expected_rate
+FROM ({LATEST_RISK_PER_FLIGHT_SQL})
+LEFT JOIN (SELECT outcome, positives / rows AS b FROM ({CLASS_COUNTS_SQL})) USING (outcome)
+"""

@@ -267,16 +267,26 @@ def expected_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safest_flights_per_request(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """For every lookup request, the ``n`` flights with the lowest newest score on
-    the same route within the same dates, whatever the carrier."""
-    r = lookup.parsed_requests(requests(spark, data_dir)).alias("r")
-    c = latest(spark, data_dir).where(F.col("date").isNotNull() & F.col("probability").isNotNull()).alias("c")
-    cond = [F.col(f"r.{k}") == F.col(f"c.{k}") for k in ("outcome", "origin_airport", "destination_airport")]
+    the same route within the same dates, whatever the carrier.
+
+    Only the ``n`` best flights of a route and day can be among them, so the others are
+    dropped before the join. Equal requests are answered once.
+    """
+    asked = ["outcome", "origin_airport", "destination_airport", "start", "end"]
+    route, best = asked[:3], [F.asc("probability"), F.asc_nulls_last("carrier"), F.asc_nulls_last("flight_num")]
+    known = latest(spark, data_dir).where(F.col("date").isNotNull() & F.col("probability").isNotNull())
+    daily = known.withColumn("_rank", F.row_number().over(Window.partitionBy(*route, "date").orderBy(*best)))
+    c = daily.where(F.col("_rank") <= n).select(*route, "date", "carrier", "flight_num", "probability").alias("c")
+    every = lookup.parsed_requests(requests(spark, data_dir)).select("request_id", *asked)
+    r = every.select(*asked).distinct().alias("r")
+    cond = [F.col(f"r.{k}") == F.col(f"c.{k}") for k in route]
     cond.append(lookup.date_range(F.col("c.date"), F.col("r.start"), F.col("r.end")))
-    best = Window.partitionBy("request_id").orderBy(
-        "probability", "date", F.asc_nulls_last("carrier"), F.asc_nulls_last("flight_num"))
-    found = r.join(c, cond).select("r.request_id", "c.date", "c.carrier", "c.flight_num", "c.probability")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return ranked.select("request_id", "rank", "date", "carrier", "flight_num", "probability")
+    found = r.join(c, cond).select("r.*", "c.date", "c.carrier", "c.flight_num", "c.probability")
+    order = Window.partitionBy(*asked).orderBy(best[0], "date", *best[1:])
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).alias("f")
+    e = every.alias("e")
+    same = [F.col(f"e.{k}").eqNullSafe(F.col(f"f.{k}")) for k in asked]
+    return e.join(ranked, same).select("request_id", "rank", "date", "f.carrier", "f.flight_num", "probability")
 
 
 def lowest_risk_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,20 @@ FROM ({RESOLVED_REQUESTS})
 WHERE request_id NOT IN (SELECT request_id FROM ({PLAN_TRIPS_BATCH_SQL}))
 """
 
+SAFEST_FLIGHTS_PER_REQUEST_SQL = f"""
+SELECT * FROM (
+  SELECT r.request_id, CAST(row_number() OVER (
+           PARTITION BY r.request_id
+           ORDER BY p.probability, p.date, p.carrier NULLS LAST, p.flight_num NULLS LAST) AS INTEGER) AS rank,
+         p.date, p.carrier, p.flight_num, p.probability
+  FROM ({RESOLVED_REQUESTS}) r
+  JOIN ({LATEST_RISK_PER_FLIGHT_SQL}) p
+    ON p.outcome = r.outcome AND p.origin_airport = r.origin_input AND p.destination_airport = r.destination_input
+   AND p.date IS NOT NULL AND p.probability IS NOT NULL
+   AND (r.s IS NULL OR p.date > r.s) AND (r.e IS NULL OR p.date <= r.e))
+WHERE rank <= 3
+"""
+
 TOP_REQUESTED_ITINERARIES_SQL = """
 WITH n AS (
   SELECT upper(trim(carrier_input)) AS carrier,

@@ -44,6 +44,8 @@ CASES = {
     "plan_trips_batch": (scores.plan_trips_batch, scores_sql.PLAN_TRIPS_BATCH_SQL),
     "resolve_outcome_choice": (scores.resolve_outcome_choice, scores_sql.RESOLVE_OUTCOME_CHOICE_SQL),
     "unanswered_requests": (scores.unanswered_requests, scores_sql.UNANSWERED_REQUESTS_SQL),
+    "safest_flights_per_request": (scores.safest_flights_per_request, scores_sql.SAFEST_FLIGHTS_PER_REQUEST_SQL),
+    "expected_event_rates": (scores.expected_event_rates, records_sql.EXPECTED_EVENT_RATES_SQL),
     "top_requested_itineraries": (scores.top_requested_itineraries, scores_sql.TOP_REQUESTED_ITINERARIES_SQL),
     "run_summary": (scores.run_summary, scores_sql.RUN_SUMMARY_SQL),
     "run_to_run_changes": (scores.run_to_run_changes, scores_sql.RUN_TO_RUN_CHANGES_SQL),
