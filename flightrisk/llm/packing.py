@@ -8,13 +8,18 @@ all lengths alone, by dynamic programming.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightrisk.llm.components import settled
 from flightrisk.llm.numbering import number_within
+from flightrisk.llm.tokens import RANKS_FILE, encoder
 
 CONTEXT = 8_192
 BUCKETS = 16
@@ -118,6 +123,54 @@ def pack(
     )
 
 
-def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training batches of all documents: every token of every text, in pieces of at most 8,192."""
-    return pack(cut_to_context(spark.read.parquet(f"{data_dir}/documents.parquet")))
+def token_pieces(df: DataFrame, ranks_path: str, context: int = CONTEXT) -> DataFrame:
+    """(``doc_id``, ``piece``, ``start``, ``n_tokens``, ``tokens``): each whole text encoded and cut to the context.
+
+    ``ranks_path`` names a byte-level vocabulary of less than 65,536 tokens (see ``tokens.count_tokens``).
+    The first number that it leaves free ends each text, so null and empty texts have one token.
+    ``tokens`` holds two bytes a token, the lower one first, as training files do.
+    """
+    with open(ranks_path, "rb") as file:
+        ranks = df.sparkSession.sparkContext.broadcast(file.read())
+    kind = df.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = encoder(ranks.value)
+        for batch in batches:
+            for row, text in enumerate(batch.column(1)):
+                ids = np.array([*found.encode(text.as_py() or ""), found.end], "<u2")
+                starts = np.arange(0, len(ids), context)
+                parts = [ids[k : k + context] for k in starts]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(np.full(len(starts), row))),
+                        pa.array(np.arange(len(starts))),
+                        pa.array(starts),
+                        pa.array([len(p) for p in parts], pa.int64()),
+                        pa.array([p.tobytes() for p in parts], pa.binary()),
+                    ],
+                    ["doc_id", "piece", "start", "n_tokens", "tokens"],
+                )
+
+    schema = f"doc_id {kind}, piece long, start long, n_tokens long, tokens binary"
+    return df.select("doc_id", "text").mapInArrow(cut, schema)
+
+
+def pack_tokens(df: DataFrame, ranks_path: str, context: int = CONTEXT) -> DataFrame:
+    """Training batches of whole encoded texts: ``pack`` over ``token_pieces``, each piece with its tokens.
+
+    Texts are encoded once. The tokens join their places at the end, so that
+    numbering sorts none. Repeated rows are packed as often as they occur.
+    """
+    pieces = settled(token_pieces(df, ranks_path, context)).withColumn("row_id", F.monotonically_increasing_id())
+    placed = pack(pieces.drop("tokens"), context=context)
+    return placed.join(pieces.select("row_id", "tokens"), "row_id").drop("row_id")
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Training batches of all documents: every token of every text, in pieces of at most 8,192.
+
+    ``tokenizer_dir`` holds the vocabulary file and defaults to the environment variable TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    return pack_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)

@@ -42,6 +42,8 @@ class Encoder:
         make = partial(tiktoken.Encoding, mergeable_ranks=table, special_tokens={})
         self._text = make("text", pat_str=SPLIT_PATTERN)
         self._piece = make("piece", pat_str=r"[\s\S]+")
+        #: The first free number, which can end a text.
+        self.end = max(table.values()) + 1
 
     def encode(self, text: str) -> list[int]:
         """Tokens of the whole text; strings that look like control tokens are ordinary text."""

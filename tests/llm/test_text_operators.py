@@ -382,3 +382,22 @@ def test_long_white_space_is_encoded_as_a_whole(text):
         encoder = tokens.encoder(file.read())
     assert encoder.encode(text) == encoder._text.encode_ordinary(text)
     assert len(encoder.encode(text + " " * 2_000_000 + text)) > 2_000
+
+
+def test_packed_tokens_give_every_text_back(documents, texts):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE)
+    with open(ranks, "rb") as file:
+        encoder = tokens.encoder(file.read())
+    rows = packing.pack_tokens(documents.union(documents.where("doc_id = 0")), ranks, context=512).collect()
+    whole, batches = {}, {}
+    for r in sorted(rows, key=lambda r: r.piece):
+        ids = np.frombuffer(r.tokens, "<u2")
+        assert len(ids) == r.n_tokens <= r.padded_tokens <= 512
+        batches.setdefault((r.bucket, r.batch), []).append(r.padded_tokens)
+        if r.doc_id:
+            whole.setdefault(r.doc_id, []).extend(ids.tolist())
+    assert {i: encoder._text.decode(ids[:-1]) for i, ids in whole.items()} == {i * 3: t or "" for i, t in enumerate(texts) if i}
+    assert all(ids[-1] == encoder.end == 50_256 for ids in whole.values())
+    assert all(sum(padded) <= packing.BATCH_TOKENS for padded in batches.values())
+    assert sum(r.doc_id == 0 and r.piece == 0 for r in rows) == 2
+    assert packing.pack_tokens(documents.limit(0), ranks).count() == 0
