@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flightrisk.llm.components import settled
 from flightrisk.llm.numbering import number_within
+from flightrisk.llm.text_arrays import text_blocks
 from flightrisk.llm.tokens import RANKS_FILE, encoder
 
 CONTEXT = 8_192
@@ -137,19 +138,19 @@ def token_pieces(df: DataFrame, ranks_path: str, context: int = CONTEXT) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = encoder(ranks.value)
         for batch in batches:
-            for row, text in enumerate(batch.column(1)):
-                ids = np.array([*found.encode(text.as_py() or ""), found.end], "<u2")
-                starts = np.arange(0, len(ids), context)
-                parts = [ids[k : k + context] for k in starts]
+            for first, data, offsets in text_blocks(batch.column(1)):
+                encoded = [
+                    np.array([*found.encode(data[a:b].tobytes().decode()), found.end], "<u2")
+                    for a, b in pairwise(offsets)
+                ]
+                pieces = np.array([-(-len(ids) // context) for ids in encoded])
+                piece = np.concatenate([np.arange(n) for n in pieces])
+                lengths = [min(context, len(ids) - k) for ids in encoded for k in range(0, len(ids), context)]
+                parts = [ids[k : k + context].tobytes() for ids in encoded for k in range(0, len(ids), context)]
+                rows = pa.array(first + np.repeat(np.arange(len(pieces)), pieces))
+                columns = [pa.array(piece), pa.array(piece * context), pa.array(lengths, pa.int64()), pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(np.full(len(starts), row))),
-                        pa.array(np.arange(len(starts))),
-                        pa.array(starts),
-                        pa.array([len(p) for p in parts], pa.int64()),
-                        pa.array([p.tobytes() for p in parts], pa.binary()),
-                    ],
-                    ["doc_id", "piece", "start", "n_tokens", "tokens"],
+                    [batch.column(0).take(rows), *columns], ["doc_id", "piece", "start", "n_tokens", "tokens"]
                 )
 
     schema = f"doc_id {kind}, piece long, start long, n_tokens long, tokens binary"
