@@ -89,14 +89,17 @@ def fit(columns: list[np.ndarray], good: np.ndarray) -> QualityModel:
     if good.all() or not good.any():
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(WIDTH), 0.0, 1.0, float(np.log(share / (1 - share))))
+    order = np.random.default_rng(1).permutation(len(good))
+    kept_out, fitted = np.sort(order[: len(good) // 5]), np.sort(order[len(good) // 5 :])
+    if good[fitted].all() or not good[fitted].any():
+        # Too few texts of one label to keep any out.
+        kept_out = fitted = np.arange(len(good))
     counts = [
-        np.bincount(np.concatenate([c for c, g in zip(columns, good, strict=True) if g == side]), minlength=WIDTH) + 1.0
+        np.bincount(np.concatenate([columns[k] for k in fitted if good[k] == side]), minlength=WIDTH) + 1.0
         for side in (True, False)
     ]
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
     rows = Rows.of(columns, [ratio[c] / np.sqrt(max(len(c), 1)) for c in columns])
-    order = np.random.default_rng(1).permutation(len(good))
-    kept_out, fitted = np.sort(order[: len(good) // 5]), np.sort(order[len(good) // 5 :])
     weights, bias = fit_hinge(rows.take(fitted), good[fitted], WIDTH)
     slope, offset = fit_odds(rows.take(kept_out).dot(weights) + bias, good[kept_out])
     return QualityModel((weights * ratio).astype(np.float32), bias, slope, offset)

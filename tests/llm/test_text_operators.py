@@ -401,3 +401,25 @@ def test_packed_tokens_give_every_text_back(documents, texts):
     assert all(sum(padded) <= packing.BATCH_TOKENS for padded in batches.values())
     assert sum(r.doc_id == 0 and r.piece == 0 for r in rows) == 2
     assert packing.pack_tokens(documents.limit(0), ranks).count() == 0
+
+
+def test_operators_on_empty_tables_and_repeated_rows(spark, documents):
+    empty = documents.limit(0)
+    learned = spark.createDataFrame([("good text here", True), ("bad % % %", False)] * 9, "text string, good boolean")
+    model = quality.fit_quality(learned)
+    items = spark.createDataFrame([(1, "a benchmark item " * 9)], "item_id long, text string")
+    runs = [
+        lambda d: quality.score_quality(d, model),
+        lambda d: language.predict_language(d, language.fit_languages(d.limit(0).selectExpr("text", "hash AS lang"))),
+        lambda d: decontamination.find_passages(d, items),
+        lambda d: d.select(fingerprints.as_text(fingerprints.fingerprint(F.col("text"))).alias("f")),
+        lambda d: sharding.assign_shards(d, "doc_id"),
+        lambda d: tokens.count_tokens(d, os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE)),
+    ]
+    twice = spark.createDataFrame([(1, "a benchmark item " * 9, "", "", 0)] * 2, DOCS)
+    for run in runs:
+        assert run(empty).count() == 0
+        first, second = run(twice).collect()
+        assert first == second
+    chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.format_conversations(chats).count() == 0
