@@ -353,7 +353,7 @@ def test_empty_tables_and_repeated_rows(spark, documents):
 def test_token_counts_of_whole_texts(spark, documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE)
     with open(path, "rb") as file:
-        encoding = tokens._encoding(file.read())
+        encoding = tokens.encoder(file.read())._text
     counts = [r.n_tokens for r in tokens.count_tokens(documents, path).collect()]
     assert sorted(counts) == sorted(len(encoding.encode_ordinary(t or "")) for t in texts)
 
