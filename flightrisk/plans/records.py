@@ -7,11 +7,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, drift, merging, shifts, versions
+from ..functions.labels import label_for
+from ..operators import cleaning, drift, merging, shifts, shrinkage, versions
 from ..session import shared_dir
 from ..sources import stored
 from ..sources.raw import read_table
-from ..spec import FLIGHT_FEATURES
+from ..spec import FLIGHT_FEATURES, OUTCOMES
 from . import history
 
 
@@ -64,3 +65,13 @@ def delay_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months at which a route's delay rate changed for good, season left aside:
     each route's stretches of one level, of which the last one is current."""
     return shifts.delay_levels(history.merged_history(spark, data_dir))
+
+
+def smoothed_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and outcome: how often it happened, and that rate drawn towards the
+    overall one, so that routes with few flights can be compared with busy ones."""
+    per_outcome = [F.struct(F.lit(o).alias("outcome"), F.count(label_for(o)).alias("known"),
+                            F.count_if(label_for(o) == 1).alias("events")) for o in OUTCOMES]
+    counts = history.merged_history(spark, data_dir).groupBy("origin", "dest").agg(F.array(*per_outcome).alias("_o"))
+    return shrinkage.smoothed_rates(counts.select("origin", "dest", F.inline("_o")), "outcome").select(
+        "outcome", "origin", "dest", "known", "events", "event_rate", "smoothed_rate")

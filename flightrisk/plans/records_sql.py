@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the queries over flight records return."""
 
-from .history_sql import INGEST_HISTORY_SQL, LOAD_TARGET_SQL, SQL_VALID_ROW, sql_date, sql_int
+from .history_sql import INGEST_HISTORY_SQL, LOAD_TARGET_SQL, SQL_VALID_ROW, UPSERT_HISTORY_REDELIVERIES_SQL, sql_date, sql_int
 from .scores_sql import LATEST_RISK_PER_FLIGHT_SQL
 from .training_sql import CLASS_COUNTS_SQL
 
@@ -62,3 +62,27 @@ SELECT outcome, date, carrier, flight_num, origin_airport, destination_airport,
 FROM ({LATEST_RISK_PER_FLIGHT_SQL})
 LEFT JOIN (SELECT outcome, positives / rows AS b FROM ({CLASS_COUNTS_SQL})) USING (outcome)
 """
+
+SMOOTHED_ROUTE_RATES_SQL = f"""
+WITH labels AS (
+  SELECT origin, dest, arr_del15 AS delay, cancelled AS cancellation,
+         CASE WHEN weather_delay > 0 THEN 1 WHEN weather_delay = 0 OR arr_del15 = 0 THEN 0 END AS weather
+  FROM ({UPSERT_HISTORY_REDELIVERIES_SQL})
+), counts AS (
+  {' UNION ALL '.join(f"SELECT '{o}' AS outcome, origin, dest, count({o}) AS known, "
+                      f"count(*) FILTER ({o} = 1) AS events FROM labels GROUP BY ALL"
+                      for o in ('delay', 'weather', 'cancellation'))}
+), sums AS (
+  SELECT outcome, count(*) - 1 AS others, sum(known) AS n, sum(events) / sum(known) AS p,
+         sum(known * known) AS nn, sum(events * events / known) AS kk
+  FROM counts WHERE known > 0 GROUP BY outcome
+), strength AS (
+  SELECT outcome, p, CASE WHEN p * (1 - p) * (n - nn / n - others) > 0 THEN
+           least(1, greatest(0, (kk - n * p * p - p * (1 - p) * others) / (p * (1 - p) * (n - nn / n - others))))
+         ELSE 0 END AS rho
+  FROM sums
+)
+SELECT outcome, origin, dest, known, events, events / nullif(known, 0) AS event_rate,
+       coalesce((events * rho + p * (1 - rho)) / nullif(known * rho + 1 - rho, 0), p) AS smoothed_rate
+FROM counts LEFT JOIN strength USING (outcome)
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ..functions.labels import resolve_outcome_choice as resolve_choice_expr
 from ..functions.labels import label_for
 from ..functions.metrics import binned_auc, classification_report
-from ..functions.text import normalise_code, normalise_flight_number
 from ..operators import calibration, cleaning, features, lookup, merging, routes
 from ..session import shared_dir
 from ..sources import results as store
@@ -121,13 +120,9 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_requested_itineraries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` itineraries looked up most often, after normalising the typing."""
-    req = requests(spark, data_dir).select(
-        normalise_code("carrier_input").alias("carrier"),
-        normalise_flight_number("flightnum_input").alias("flight_num"),
-        normalise_code("origin_input").alias("origin"),
-        normalise_code("destination_input").alias("dest"))
-    keys = ["carrier", "flight_num", "origin", "dest"]
-    counts = (req.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("requests")))
+    keys = lookup.REQUESTED_ITINERARY
+    counts = (lookup.requested_itineraries(requests(spark, data_dir))
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("requests")))
     top = counts.orderBy(F.col("requests").desc(), *[F.col(k).asc() for k in keys]).limit(n)
     # `top` holds at most n rows, so ranking them in one partition is bounded.
     w = Window.orderBy(F.col("requests").desc(), *[F.col(k).asc() for k in keys])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightrisk.functions.metrics import auc_lead
-from flightrisk.operators import alerts, calibration, cleaning, drift, merging, model, routes, shifts, versions
+from flightrisk.operators import alerts, calibration, cleaning, drift, merging, model, routes, shifts, shrinkage, versions
 from flightrisk.plans import history, refresh, scores, training
 from flightrisk.sources import results as store
 from flightrisk.sources import stored
@@ -241,3 +241,25 @@ def test_training_accuracy_and_drivers(spark, data_dir, monkeypatch):
     assert accuracy["delay"].weighted_accuracy == pytest.approx(sum(r.weight for r in hits) / sum(r.weight for r in rows), abs=1e-3)
     months = {r.value: r["rows"] for r in drivers.where("outcome = 'delay' AND feature = 'month'").collect()}
     assert months == {str(m): sum(r.month == m for r in rows) for m in range(1, 13)}
+
+
+def test_smoothed_rates_of_small_tables(spark):
+    schema = "outcome string, route string, known long, events long"
+    # Made-up counts: routes that differ, routes that do not, a family of one route, and one without known rows.
+    rows = [("apart", "a", 1000, 700), ("apart", "b", 1000, 300), ("apart", "c", 2, 2), ("apart", "d", 0, 0),
+            ("alike", "a", 100, 50), ("alike", "b", 100, 50), ("alike", "c", 1, 1),
+            ("alone", "a", 4, 1), ("none", "a", 0, 0), ("never", "a", 5, 0), ("never", "b", 7, 0)]
+    got = {r[:2]: r[4:] for r in shrinkage.smoothed_rates(spark.createDataFrame(rows, schema), "outcome").collect()}
+    # By hand, with a third of the variance between the routes.
+    n, k, nn, kk = 2002, 1002, 2_000_004, 490 + 90 + 2
+    p = k / n
+    rho = (kk - k * p - 2 * p * (1 - p)) / (p * (1 - p) * (n - nn / n - 2))
+    shrunk = lambda known, events: (events * rho + p * (1 - rho)) / (known * rho + 1 - rho)
+    assert 0.3 < rho < 0.35
+    for route, known, events in (("a", 1000, 700), ("b", 1000, 300), ("c", 2, 2)):
+        assert got["apart", route] == pytest.approx((events / known, shrunk(known, events)))
+    assert got["apart", "d"] == (None, pytest.approx(p))
+    assert {got["alike", r][1] for r in "abc"} == {101 / 201}
+    assert got["alone", "a"] == (0.25, 0.25) and got["none", "a"] == (None, None)
+    assert got["never", "a"] == got["never", "b"] == (0.0, 0.0)
+    assert shrinkage.smoothed_rates(spark.createDataFrame([], schema), "outcome").count() == 0

@@ -30,6 +30,7 @@ CASES = {
     "airport_code_conflicts": (history.airport_code_conflicts, history_sql.AIRPORT_CODE_CONFLICTS_SQL),
     "flight_record_versions": (records.flight_record_versions, records_sql.FLIGHT_RECORD_VERSIONS_SQL),
     "requested_flight_records": (records.requested_flight_records, records_sql.REQUESTED_FLIGHT_RECORDS_SQL),
+    "smoothed_route_rates": (records.smoothed_route_rates, records_sql.SMOOTHED_ROUTE_RATES_SQL),
     "schedule_drift": (records.schedule_drift, records_sql.SCHEDULE_DRIFT_SQL),
     "risk_alerts": (lambda spark, d: risk_alerts(scores.published(spark, d)), scores_sql.RISK_ALERTS_SQL),
     "latest_risk_per_flight": (scores.latest_risk_per_flight, scores_sql.LATEST_RISK_PER_FLIGHT_SQL),

@@ -4,10 +4,11 @@ and restart."""
 
 import datetime as dt
 import os
-
+import random
+from collections import Counter
 
 from flightrisk.operators import cleaning, merging
-from flightrisk.streaming import daily_rates, ingest, merge_runs
+from flightrisk.streaming import daily_rates, frequent, ingest, merge_runs
 from flightrisk.spec import RAW_HISTORY_COLUMNS
 
 from .conftest import as_bag
@@ -158,3 +159,45 @@ def test_scored_stream_equals_batch_scoring(spark, data_root, scratch):
     def rounded(rows):
         return as_bag([tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows])
     assert rounded(streamed) == rounded(batch)
+
+
+def test_frequent_requests_stay_within_their_bounds(spark, scratch):
+    # Made-up requests: a few popular flights among many that are asked for once or twice.
+    rng = random.Random(5)
+    flights = [int(1.5 ** rng.uniform(0, 24)) for _ in range(30_000)]
+    columns = ["carrier_input", "flightnum_input", "origin_input", "destination_input"]
+    typed = lambda n: (rng.choice(["ua", "UA "]), f"{n:05d}", "sea", " DEN")
+    landing, sketches, ckpt = (os.path.join(scratch, d) for d in ("in", "sketches", "ckpt"))
+    schema = ", ".join(f"{c} string" for c in columns)
+    tracked = 512
+    for part in range(3):
+        rows = [typed(n) for n in flights[part::3]] + [("UA", None, "SEA", "DEN")] * 5000
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(landing, str(part)))
+        if part:  # a restart, with two folders in the first run
+            frequent.start(spark, landing, spark.createDataFrame([], schema).schema, sketches, ckpt, tracked,
+                           max_files_per_trigger=3).awaitTermination()
+    true = Counter(str(n) for n in flights)
+    assert len(true) > 4 * tracked
+    found = frequent.read_frequent(spark, sketches, 20, tracked).collect()
+    assert [r["rank"] for r in found] == list(range(1, len(found) + 1))
+    assert all((r.carrier, r.origin, r.dest) == ("UA", "SEA", "DEN") for r in found)
+    assert all(r.requests_min <= true[r.flight_num] <= r.requests for r in found)
+    surely = {n for n, count in true.items() if count > 2 * frequent.ERROR_FACTOR / tracked * len(flights)}
+    assert surely and surely <= {r.flight_num for r in found}
+    # A batch that is replayed replaces its own sketch.
+    last = spark.read.parquet(os.path.join(landing, "2"))
+    for _ in range(2):
+        frequent.count_batch(last, 99, os.path.join(scratch, "again"), tracked)
+    assert spark.read.parquet(os.path.join(scratch, "again")).first()["total"] == len(flights[2::3])
+
+
+def test_few_requested_itineraries_are_counted_exactly(spark, data_root, scratch):
+    from flightrisk.plans import scores
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    asked = scores.requests(spark, data_dir)
+    for batch_id, part in enumerate(asked.randomSplit([0.5, 0.5], 1)):
+        frequent.count_batch(part, batch_id, scratch)
+    frequent.count_batch(asked.limit(0), 2, scratch)
+    got = frequent.read_frequent(spark, scratch).drop("requests_min")
+    assert got.collect() == scores.top_requested_itineraries(spark, data_dir).collect()
