@@ -6,6 +6,7 @@ decisions take effect: what it rejects or cuts is gone for the next one.
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from flightrisk.llm.decontamination import find_passages
 from flightrisk.llm.language import UNDETERMINED, fit_languages, predict_language, training_texts
 from flightrisk.llm.ngram_join import similar_documents
-from flightrisk.llm.packing import cut_to_context, pack, piece_bytes
+from flightrisk.llm.packing import pack_tokens
 from flightrisk.llm.repeats import remove_repeats
+from flightrisk.llm.tokens import RANKS_FILE
 from flightrisk.session import shared_dir
 
 
@@ -55,11 +57,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deal all tokens of all documents into training batches, each piece with its bytes.
+    """Encode all documents and deal their tokens into training batches.
 
-    The bytes join their places at the end, so that numbering sorts no text.
+    The vocabulary lies in the folder that the environment variable TOKENIZER_DIR names.
     """
-    return pack(cut_to_context(docs)).join(piece_bytes(docs), ["doc_id", "piece"])
+    return pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
 STAGES = [
