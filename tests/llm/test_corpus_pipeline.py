@@ -1,6 +1,10 @@
+import os
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from flightrisk.llm import tokens
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -25,8 +29,9 @@ def test_stages_take_effect(spark, tmp_path):
     assert passage in left[3] and passage not in left[4] and left[4] in texts[4]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == ids[-1]
-    assert sum(r.n_tokens for r in packed) == sum(len(t) + 1 for t in left.values())
-    whole = dict.fromkeys(left, b"")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE), "rb") as file:
+        encoder = tokens.encoder(file.read())
+    whole = {i: [] for i in left}
     for r in sorted(packed, key=lambda r: r.piece):
-        whole[r.doc_id] += r.bytes
-    assert whole == {i: t.encode() for i, t in left.items()}
+        whole[r.doc_id] += np.frombuffer(r.tokens, "<u2").tolist()
+    assert whole == {i: [*encoder.encode(t), encoder.end] for i, t in left.items()}
