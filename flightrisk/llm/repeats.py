@@ -10,6 +10,10 @@ keys, and neighbouring strings mostly share theirs, so a text falls into
 pieces of a few dozen strings with one key each. Pieces whose key occurs in a
 single document cannot repeat; the others are brought together by key, each
 different piece once, and their transforms are merged.
+
+A very common string can be the key of any number of different pieces. Such
+crowded keys are found in a sample of the texts. Their pieces are spread over all
+tasks, and their strings are matched one by one.
 """
 
 from __future__ import annotations
@@ -31,6 +35,15 @@ KEY = 20
 _KEYS = LENGTH - KEY + 1
 #: A piece is sent as its start times this, plus its number of strings.
 _PACK = 64
+#: A key is crowded if more than this share of the sampled pieces have it; so there are at most 1 / CROWDED of them.
+CROWDED = 1e-3
+#: Share of the texts in which crowded keys are looked for, and the pieces that such a key has there at least.
+SAMPLE, SAMPLE_PIECES = 0.01, 16
+
+PIECES = "key long, first_id long, last_id long, string binary, crowded boolean"
+#: ``string`` and ``check`` are two hashes of a single string, null for runs of merged pieces.
+OWNER_COLUMNS = ["hash", "offset", "size", "first_id", "last_id", "string", "check"]
+OWNERS = ", ".join(f"{column} long" for column in OWNER_COLUMNS)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -133,30 +146,49 @@ def _located(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         yield data, hashes, ids[row + text], inner, start, size, span_hash(hashes, start, start + size + LENGTH - 1)
 
 
-def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, first_id, last_id, string): each different piece of a batch, with the documents it lies between."""
-    for batch in batches:
-        for data, hashes, doc, _, start, size, name in _located(batch):
-            if not len(name):
-                continue
-            order = np.lexsort((doc, name))
-            first = np.flatnonzero(np.concatenate([[True], name[order][1:] != name[order][:-1]]))
-            last = doc[order[np.append(first[1:], len(order)) - 1]]
-            order = order[first]
-            start, length = start[order], size[order] + LENGTH - 1
-            at = (start[:, None] + np.arange(_KEYS)).ravel()
-            key = span_hash(hashes, at, at + KEY).reshape(-1, _KEYS).min(axis=1)
-            ends = np.cumsum(length)
-            strings = data[np.repeat(start - ends + length, length) + np.arange(ends[-1])]
-            bounds = np.concatenate([[0], ends]).astype(np.int32)
-            columns = [key.view(np.int64), doc[order], last]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *map(pa.array, columns),
-                    pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(strings)]),
-                ],
-                ["key", "first_id", "last_id", "string"],
-            )
+def _different(crowded: list[int]):
+    """(key, first_id, last_id, string, crowded): each different piece of a batch, with the documents it lies between.
+
+    A piece with a crowded key gets a key of its own.
+    """
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, hashes, doc, _, start, size, name in _located(batch):
+                if not len(name):
+                    continue
+                order = np.lexsort((doc, name))
+                first = np.flatnonzero(np.concatenate([[True], name[order][1:] != name[order][:-1]]))
+                last = doc[order[np.append(first[1:], len(order)) - 1]]
+                order = order[first]
+                start, length = start[order], size[order] + LENGTH - 1
+                at = (start[:, None] + np.arange(_KEYS)).ravel()
+                key = span_hash(hashes, at, at + KEY).reshape(-1, _KEYS).min(axis=1).view(np.int64)
+                spread = np.isin(key, np.array(crowded, np.int64))
+                ends = np.cumsum(length)
+                strings = data[np.repeat(start - ends + length, length) + np.arange(ends[-1])]
+                bounds = np.concatenate([[0], ends]).astype(np.int32)
+                columns = [np.where(spread, name[order].view(np.int64), key), doc[order], last]
+                string = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(strings)])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), string, pa.array(spread)],
+                    ["key", "first_id", "last_id", "string", "crowded"],
+                )
+
+    return different
+
+
+def _crowded_keys(texts: DataFrame, shared: DataFrame) -> list[int]:
+    """Keys of so many different pieces that one task should not merge them all.
+
+    The sample only decides how work is spread, never what is found.
+    """
+    sample = texts.sample(SAMPLE, seed=0).join(shared, "doc_id").select("doc_id", "text", "pieces")
+    counts = settled(
+        sample.mapInArrow(_different([]), PIECES).groupBy("key").agg(F.count_distinct("string").alias("pieces"))
+    )
+    least = max(SAMPLE_PIECES, CROWDED * (counts.agg(F.sum("pieces")).head()[0] or 0))
+    return [row.key for row in counts.where(F.col("pieces") > least).collect()]
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +227,37 @@ def _merged(rows: pa.Table) -> pa.RecordBatch:
     begins, size = begins[used], size[used]
     offset = place[begins] - bounds[piece[begins]]
     columns = [name[piece[begins]].view(np.int64), offset, size, owner[begins]]
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["hash", "offset", "size", "first_id"])
+    none = pa.nulls(len(offset), pa.int64())
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), none, none, none], OWNER_COLUMNS)
+
+
+def _single_strings(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Every string of every piece, with the documents that the piece lies between."""
+    first_id, last_id = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+    for row, data, bounds in text_blocks(rows.column(3)):
+        hashes = prefix_hash(data)
+        name = span_hash(hashes, bounds[:-1], bounds[1:]).view(np.int64)
+        count = np.diff(bounds) - LENGTH + 1
+        piece = np.repeat(np.arange(len(count)), count)
+        offset = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+        start = bounds[piece] + offset
+        middle, end = start + LENGTH // 2, start + LENGTH
+        check = mix(span_hash(hashes, start, middle) * np.uint64(3) + span_hash(hashes, middle, end))
+        string = span_hash(hashes, start, end)
+        columns = [name[piece], offset, np.ones(len(piece), np.int64), first_id[row + piece], last_id[row + piece],
+                   string.view(np.int64), check.view(np.int64)]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], OWNER_COLUMNS)
+
+
+def _owners_of_single_strings(strings: DataFrame) -> DataFrame:
+    """(hash, offset, size, first_id) of the strings in crowded pieces that a smaller doc_id has first."""
+    name = ["string", "check"]
+    places = strings.groupBy("hash", "offset", "size", *name).agg(
+        F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")
+    )
+    owners = places.groupBy(name).agg(F.min("first_id").alias("owner"))
+    used = places.join(owners, name).where(F.col("owner") < F.col("last_id"))
+    return used.select("hash", "offset", "size", F.col("owner").alias("first_id"))
 
 
 def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +265,10 @@ def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     waiting: list[pa.RecordBatch] = []
     held, last = 0, None
     for batch in batches:
+        crowded = batch.column(4)
+        if crowded.true_count:
+            yield from _single_strings(batch.filter(crowded))
+            batch = batch.filter(pc.invert(crowded))
         if not batch.num_rows:
             continue
         keys = batch.column(0).to_numpy()
@@ -272,9 +338,13 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     originals = named.select("doc_id").join(copies, "doc_id", "left_anti")
     shared = settled(_shared_pieces(named).join(originals, "doc_id", "left_semi"))
     found = named.join(shared, "doc_id").select("doc_id", "text", "pieces")
-    strings = found.mapInArrow(_different, "key long, first_id long, last_id long, string binary")
+    crowded = _crowded_keys(named, shared)
+    strings = found.mapInArrow(_different(crowded), PIECES)
     by_key = strings.repartition("key").sortWithinPartitions("key")
-    owners = settled(by_key.mapInArrow(_first_owners, "hash long, offset long, size long, first_id long"))
+    merged = settled(by_key.mapInArrow(_first_owners, OWNERS))
+    owners = merged.where(F.col("string").isNull()).select("hash", "offset", "size", "first_id")
+    if crowded:
+        owners = owners.union(_owners_of_single_strings(merged.where(F.col("string").isNotNull())))
     places = found.mapInArrow(_occurrences, "hash long, doc_id long, start long")
     repeats = places.join(owners, "hash").where(F.col("first_id") < F.col("doc_id"))
     removed = repeats.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "size").union(

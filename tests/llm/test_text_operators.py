@@ -139,10 +139,17 @@ def test_components_of_a_long_path(spark):
     assert got == {(i, 0) for i in range(1, 61)} | {(100, 90)}
 
 
-@pytest.mark.parametrize("whole", [False, True])
-def test_repeats_equal_brute_force(documents, texts, whole):
+@pytest.mark.parametrize(("whole", "crowded"), [(False, False), (True, False), (False, True)])
+def test_repeats_equal_brute_force(documents, texts, whole, crowded, monkeypatch):
+    if crowded:
+        # Every key that two pieces share is treated as a crowded one.
+        for name, value in (("SAMPLE", 1.0), ("SAMPLE_PIECES", 1), ("CROWDED", 0)):
+            monkeypatch.setattr(repeats, name, value)
+        found = []
+        search = repeats._crowded_keys
+        monkeypatch.setattr(repeats, "_crowded_keys", lambda *tables: found.extend(search(*tables)) or found)
     rows = {r.doc_id: r for r in repeats.remove_repeats(documents, whole).collect()}
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) and (not crowded or found)
     seen = {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
