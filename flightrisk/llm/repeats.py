@@ -252,7 +252,7 @@ def _single_strings(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _owners_of_single_strings(strings: DataFrame) -> DataFrame:
     """(hash, offset, size, first_id) of the strings in crowded pieces that a smaller doc_id has first."""
     name = ["string", "check"]
-    # Written first, so that Spark can split the join of a string that is in very many pieces.
+    # Both sides are written first, so that Spark can split the join of a string that is in very many pieces.
     places = settled(
         strings.groupBy("hash", "offset").agg(
             *[F.first(c).alias(c) for c in ("size", *name)],
@@ -260,7 +260,7 @@ def _owners_of_single_strings(strings: DataFrame) -> DataFrame:
             F.max("last_id").alias("last_id"),
         )
     )
-    owners = places.groupBy(name).agg(F.min("first_id").alias("owner"))
+    owners = settled(places.groupBy(name).agg(F.min("first_id").alias("owner")))
     used = places.join(owners, name).where(F.col("owner") < F.col("last_id"))
     return used.select("hash", "offset", "size", F.col("owner").alias("first_id"))
 
