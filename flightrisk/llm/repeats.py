@@ -250,7 +250,7 @@ def _single_strings(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _owners_of_single_strings(strings: DataFrame) -> DataFrame:
-    """(hash, offset, size, first_id) of the strings in crowded pieces that a smaller doc_id has first."""
+    """(hash, offset, size, first_id): runs of strings in crowded pieces that a smaller doc_id has first."""
     name = ["string", "check"]
     # Both sides are written first, so that Spark can split the join of a string that is in very many pieces.
     places = settled(
@@ -262,7 +262,12 @@ def _owners_of_single_strings(strings: DataFrame) -> DataFrame:
     )
     owners = settled(places.groupBy(name).agg(F.min("first_id").alias("owner")))
     used = places.join(owners, name).where(F.col("owner") < F.col("last_id"))
-    return used.select("hash", "offset", "size", F.col("owner").alias("first_id"))
+    # Neighbours with one owner are one run, so a document meets a few runs for each of its pieces, not every string.
+    piece = Window.partitionBy("hash", "owner").orderBy("offset")
+    runs = used.withColumn("run", F.col("offset") - F.row_number().over(piece)).groupBy("hash", "owner", "run")
+    return runs.agg(F.min("offset").alias("offset"), F.sum("size").alias("size")).select(
+        "hash", "offset", "size", F.col("owner").alias("first_id")
+    )
 
 
 def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -169,6 +169,13 @@ def test_repeats_equal_brute_force(documents, texts, whole, crowded, monkeypatch
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(data), sum(gone), runs, kept)
 
 
+def test_crowded_strings_with_one_owner_are_one_run(spark):
+    # Two made-up pieces: 10 strings that document 1 has first, the same 10 and 5 more that document 2 has first.
+    rows = [(7, k, 1, 1, 9, k, k) for k in range(10)] + [(8, k, 1, 2, 9, k, k) for k in range(15)]
+    found = repeats._owners_of_single_strings(spark.createDataFrame(rows, repeats.OWNERS)).collect()
+    assert sorted(tuple(r) for r in found) == [(7, 0, 10, 1), (8, 0, 10, 1), (8, 10, 5, 2)]
+
+
 def test_interleaved_transforms_number_equal_strings():
     rng = np.random.default_rng(1)
     base = rng.integers(97, 100, 900).astype(np.uint8)
