@@ -20,6 +20,9 @@ from ..spec import CLEAN_COLUMNS, INT_COLUMNS
 
 TEXT_COLUMNS = ("op_unique_carrier", "op_carrier_fl_num", "origin", "dest")
 
+# Two hashes of a whole raw row, 128 bits together, that tell rows apart.
+ROW_ID = ("_row_hash", "_row_check")
+
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the configured columns in the configured order (pruned at the scan)."""
@@ -57,10 +60,30 @@ def is_valid_row(fl_date: str = "fl_date", flight_num: str = "op_carrier_fl_num"
     return parse_date_prefix(fl_date).isNotNull() & is_flight_number(flight_num)
 
 
-def typed(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def with_row_id(raw: DataFrame) -> DataFrame:
+    """Add ``ROW_ID``, hashed from all columns; a null differs from every value."""
+    values = [F.col(c) for c in raw.columns]
+    values += [v.isNull() for v in values]
+    return raw.withColumns({ROW_ID[0]: F.xxhash64(*values), ROW_ID[1]: F.xxhash64(F.lit("check"), *values)})
+
+
+def one_per_row_id(rows: DataFrame, *counts: Column) -> DataFrame:
+    """One row of each ``ROW_ID``, with ``counts`` over its repeats; the id is dropped.
+
+    Only the columns that are used afterwards are shuffled. Rows are dealt out by
+    their id before they are grouped, so a task holds its share of the rows,
+    however many the file part had that it was read from.
+    """
+    values = [F.first(c).alias(c) for c in rows.columns if c not in ROW_ID]
+    return rows.repartition(ROW_ID[0]).groupBy(*ROW_ID).agg(*values, *counts).drop(*ROW_ID)
+
+
+def typed(df: DataFrame, extra: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Raw text rows in the cleaned layout: ints, a parsed date, text kept as is.
-    ``extra`` numeric columns that the layout leaves out follow as ints."""
+    ``extra`` numeric columns that the layout leaves out follow as ints, and
+    ``keep`` columns come first, unchanged."""
     return df.select(
+        *keep,
         "source_file", "loaded_at",
         *[text_to_int(c).alias(c) for c in ("year", "month", "day_of_month", "day_of_week")],
         parse_date_prefix("fl_date").alias("fl_date"),
@@ -72,15 +95,12 @@ def typed(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def clean_records(raw: DataFrame) -> DataFrame:
     """Validated, de-duplicated and typed rows of a raw history or schedule table.
 
-    Exact repeats are removed on the raw text before typing, so two rows
-    that only type alike stay two rows. Invalid rows are filtered before the
-    de-duplication shuffle, and the de-duplication is partially aggregated
-    on the map side: however many copies of a chunk were delivered, each
-    task ships one copy, so a heavily repeated row never overloads the
-    reducer that owns it.
+    Exact repeats are told by the raw text, not by the typed values, so two
+    rows that only type alike stay two rows. Invalid rows are filtered before
+    the de-duplication shuffle, which carries typed rows and a hash of the text.
     """
-    valid = raw.where(is_valid_row())
-    return select_columns(typed(valid.distinct()), CLEAN_COLUMNS)
+    valid = with_row_id(raw).where(is_valid_row())
+    return select_columns(one_per_row_id(typed(valid, keep=ROW_ID)), CLEAN_COLUMNS)
 
 
 def valid_records(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -107,18 +127,17 @@ def file_month_start(source_file: str = "source_file") -> Column:
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, exact repeats, rejected, late and unlabelled rows.
 
-    Raw rows are first counted per distinct row (partially aggregated before
-    the shuffle), so the per-file step only sees distinct rows.
+    Rows are first counted per distinct row, by a hash of the whole row, so the
+    per-file step only sees distinct rows.
     """
-    raw_cols = raw.columns
-    per_row = raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_n"))
-    flags = per_row.select(
-        "source_file", "loaded_at", "_n",
+    flags = with_row_id(raw).select(
+        *ROW_ID, "source_file", "loaded_at",
         (~is_valid_row()).alias("_rejected"),
         (parse_date_prefix("fl_date") < file_month_start()).alias("_late"),
         text_to_int("arr_del15").isNull().alias("_no_label"),
     )
-    return (flags.groupBy("source_file")
+    per_row = one_per_row_id(flags, F.count(F.lit(1)).alias("_n"))
+    return (per_row.groupBy("source_file")
                  .agg(F.max("loaded_at").alias("loaded_at"),
                       F.sum("_n").alias("rows"),
                       (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),

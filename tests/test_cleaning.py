@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightrisk.operators import cleaning, features
 from flightrisk.sources.raw import scan_csv
+from flightrisk.spec import RAW_HISTORY_COLUMNS
 
 COLUMNS = ("source_file", "loaded_at", "year", "month", "day_of_month", "day_of_week", "fl_date",
            "op_unique_carrier", "op_carrier_fl_num", "origin", "dest", "weather_delay", "arr_del15",
@@ -50,6 +51,23 @@ def test_csv_scan_clean_and_count(spark, scratch):
     assert [(r["fl_date"], r["reason"]) for r in rejects] == [("not-a-date", "bad_date")]
 
 
+def test_repeats_are_told_by_all_columns(spark):
+    columns = ("source_file", "loaded_at", *RAW_HISTORY_COLUMNS[2:])
+    row = dict.fromkeys(columns) | {"source_file": "a.csv", "fl_date": "2019-02-15", "op_carrier_fl_num": "738"}
+    # Made-up rows: a value that moves to the next column, and texts that only type alike, are different rows.
+    rows = [row | {"origin": "SEA"}, row | {"dest": "SEA"}, row | {"cancelled": "1"}, row | {"cancelled": "1.00"}]
+    raw = spark.createDataFrame([tuple(r.values()) for r in rows * 3], ", ".join(f"{c} string" for c in columns))
+    cleaned = cleaning.clean_records(raw)
+    assert sorted((r.origin or "", r.dest or "", r.cancelled or 0) for r in cleaned.collect()) == [
+        ("", "", 1), ("", "", 1), ("", "SEA", 0), ("SEA", "", 0)]
+    report = cleaning.quality_report(raw).first()
+    assert (report["rows"], report["repeated_rows"], report["rejected_rows"]) == (12, 8, 0)
+    # Rows are dealt out before they are grouped, and a query shuffles only what it uses.
+    plan = features.class_counts(cleaned)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange hashpartitioning(_row_hash"):]
+    assert "Aggregate" not in below and " AS origin" not in below
+
+
 def test_csv_header_in_another_order_fails(spark, scratch):
     header, *rows = DIRTY_CSV.splitlines()
     names = header.split(",")
