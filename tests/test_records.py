@@ -185,6 +185,24 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, scratch):
     assert as_bag(alert_stream.read_alerts(spark, f"{scratch}/out").collect()) == expected
 
 
+def test_alert_stream_knows_one_row_per_flight_and_appends_changes_only(spark, scratch):
+    # Made-up runs of two flights; the last file repeats run 2 and brings a later score of it.
+    at = lambda run_id, hour=0: dt.datetime(2020, 1, run_id, hour)
+    row = lambda flight, run_id, score, hour=0: ("delay", DAY, "UA", flight, "SEA", "DEN", run_id, at(run_id, hour), score)
+    files = [[row("1", 1, 0.2), row("2", 1, 0.9)], [row("1", 2, 0.8)], [row("1", 2, 0.8), row("1", 2, 0.4, 5)]]
+    schema = ("outcome string, date date, carrier string, flight_num string, origin_airport string, "
+              "destination_airport string, run_id long, scored_at timestamp_ntz, probability double")
+    for k, rows in enumerate(files):
+        df = spark.createDataFrame(rows, schema)
+        df.coalesce(1).write.parquet(f"{scratch}/in/{k}")
+        alert_stream.start(spark, f"{scratch}/in", df.schema, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    known = alert_stream.read_known(spark, f"{scratch}/out_known", 2)
+    assert sorted((r.flight_num, r.run_id, r.probability, r.previous_probability) for r in known.collect()) == [
+        ("1", 2, 0.4, 0.2), ("2", 1, 0.9, None)]
+    verdicts = spark.read.parquet(f"{scratch}/out").select("batch_id", "flight_num", "run_id", "is_alert").collect()
+    assert sorted(map(tuple, verdicts)) == [(0, "2", 1, True), (1, "1", 2, True), (2, "1", 2, False)]
+
+
 def test_answers_of_a_request_stream(spark, data_dir, scratch):
     asked, results = scores.requests(spark, data_dir), scores.published(spark, data_dir)
     for part in range(2):
