@@ -1,10 +1,10 @@
 """Newest-wins merges: re-delivered flights, scoring runs, point-in-time views.
 
 Each keeps one row per key, chosen by a version column (load time or run
-id), with ``row_number() = 1`` over a window partitioned by the key. Spark
-runs that filter as a group limit on the map side too, so every task ships
-at most one row per key: even a key with a huge number of deliveries or
-copies sends only a few rows to its reducer.
+id), with ``row_number() = 1`` over a window partitioned by the key. For
+scores, Spark runs that filter as a group limit on the map side too, so every
+task ships at most one row per key. Flight records are dealt out by flight
+first (see ``by_flight``).
 """
 
 from __future__ import annotations
@@ -39,6 +39,17 @@ def newest_per_key(df: DataFrame, key: Sequence[str], version: str,
               .drop("_rank"))
 
 
+def by_flight(records: DataFrame) -> DataFrame:
+    """Flight records that have an origin, dealt out by flight.
+
+    A narrow, well compressed file part holds many millions of records, and a
+    task that orders them before the shuffle keeps them all in memory. Dealt out
+    first, they are ordered in parts of bounded size. Few flights are delivered more
+    than once, so ordering them earlier would hardly shrink the shuffle.
+    """
+    return records.where(F.col("origin").isNotNull()).repartition(*FLIGHT_KEY)
+
+
 RECORD_TIEBREAK = tuple(c for c in MERGED_HISTORY_COLUMNS if c not in FLIGHT_KEY and c != "loaded_at")
 
 
@@ -54,8 +65,7 @@ def merge_history(cleaned: DataFrame, existing: DataFrame | None = None, extra:
     rows = cleaned.select(*columns)
     if existing is not None:
         rows = rows.unionByName(existing.select(*columns))
-    keyed = rows.where(F.col("origin").isNotNull())
-    return newest_per_key(keyed, FLIGHT_KEY, "loaded_at", [*RECORD_TIEBREAK, *extra]).select(*columns)
+    return newest_per_key(by_flight(rows), FLIGHT_KEY, "loaded_at", [*RECORD_TIEBREAK, *extra]).select(*columns)
 
 
 def history_as_of(cleaned: DataFrame, as_of) -> DataFrame:

@@ -30,8 +30,7 @@ def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    # One shuffle: the newest-delivery filter keeps one row per flight and task
-    # before it, which also removes exact repeats.
+    # One shuffle: the newest-delivery filter also removes exact repeats.
     return merging.merge_history(cleaning.valid_records(raw_history(spark, data_dir)))
 
 

@@ -37,10 +37,16 @@ def test_outcome_reads_prune_the_store(spark, data_root, scratch):
 
 
 def test_newest_wins_limits_rows_before_the_shuffle(spark, data_root):
-    plan = plan_of(history.merged_history(spark, os.path.join(data_root, "sf0.001")))
-    exchange = plan.index("Exchange hashpartitioning(fl_date")
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = plan_of(merging.latest_scores(read_table(spark, data_dir, "published_risk")))
+    exchange = plan.index("Exchange hashpartitioning(outcome")
     assert "WindowGroupLimit" in plan[exchange:]  # partial limit below the exchange
     assert plan.count("Exchange") == 1
+    # Flight records are dealt out before they are ordered, so no task orders a whole file part.
+    plan = plan_of(history.merged_history(spark, data_dir))
+    exchange = plan.index("Exchange hashpartitioning(fl_date")
+    assert "WindowGroupLimit" in plan[:exchange] and "Sort" not in plan[exchange:]
+    assert plan.count("Exchange") == 1
 
 
 def test_vectors_and_unanswered_requests_take_the_short_way(spark, data_root):
