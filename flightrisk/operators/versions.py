@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..spec import FLIGHT_KEY
-from .merging import RECORD_TIEBREAK, newest_per_key
+from .merging import RECORD_TIEBREAK, by_flight, newest_per_key
 
 VERSION_COLUMNS = (*FLIGHT_KEY, "valid_from", "valid_to", *RECORD_TIEBREAK)
 
@@ -26,8 +26,8 @@ def record_versions(cleaned: DataFrame) -> DataFrame:
     ``merge_history`` would keep. The newest version has no ``valid_to``. Rows
     without an origin are left out.
     """
-    keyed = cleaned.where(F.col("origin").isNotNull())
-    kept = newest_per_key(keyed, [*FLIGHT_KEY, "loaded_at"], "loaded_at", RECORD_TIEBREAK)
+    # Dealt out once: all versions of a flight are together for both steps.
+    kept = newest_per_key(by_flight(cleaned), [*FLIGHT_KEY, "loaded_at"], "loaded_at", RECORD_TIEBREAK)
     following = F.lead("loaded_at").over(Window.partitionBy(*FLIGHT_KEY).orderBy("loaded_at"))
     return kept.withColumns({"valid_from": F.col("loaded_at"), "valid_to": following}).select(*VERSION_COLUMNS)
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from flightrisk.operators import lookup, merging
+from flightrisk.operators import cleaning, lookup, merging, versions
 from flightrisk.plans import history, scores, training
 from flightrisk.sources import results as store
 from flightrisk.sources.raw import read_table
@@ -49,6 +49,12 @@ def test_newest_wins_limits_rows_before_the_shuffle(spark, data_root):
     assert plan.count("Exchange") == 1
 
 
+def test_record_versions_are_dealt_out_once(spark, data_root):
+    rows = cleaning.valid_records(history.raw_history(spark, os.path.join(data_root, "sf0.001")))
+    plan = plan_of(versions.record_versions(rows))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_vectors_and_unanswered_requests_take_the_short_way(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     assert "json" not in plan_of(training.hash_features(spark, data_dir))
