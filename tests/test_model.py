@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from flightrisk.operators import model
 from flightrisk.plans import training
-from flightrisk.spec import FeatureSpec
+from flightrisk.spec import FeatureSpec, GridPoint
 
 SPEC = FeatureSpec(categorical=("origin",))
 
@@ -48,6 +48,22 @@ def test_single_class_fails_clearly(spark):
         model.prepare(df, ["delay"], SPEC, key=["rid"])
 
 
+def test_heavier_penalties_share_the_model_without_coefficients(spark, monkeypatch):
+    fits = []
+    fit_point = model._fit_point
+    monkeypatch.setattr(model, "_fit_point", lambda train, g: fits.append(g) or fit_point(train, g))
+    ts = model.training_set(flights(spark), "delay", SPEC, key=["rid"])
+    try:
+        light, empty = GridPoint(1.0, True, 50, 0.001), GridPoint(1.0, True, 50, 5.0)
+        heavier = [GridPoint(0.5, True, 50, 20.0), GridPoint(1.0, True, 10, 20.0)]
+        result = model.tune(ts, [*heavier, empty, light])
+    finally:
+        ts.release()
+    assert result.mean_auc[:3] == [0.5, 0.5, 0.5] and result.mean_auc[3] > 0.5
+    # Three folds, and the best point once more on all training rows.
+    assert sorted(fits, key=str) == sorted([light, empty] * 3 + [light], key=str)
+
+
 def test_backtest_trains_on_earlier_years_only(spark):
     # Made-up flights: late ones leave SEA until 2017 and JFK in 2018; 2019 has no late flight.
     rows = [(f"{year}-03-01", origin, int(late), 0)
